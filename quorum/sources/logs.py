@@ -38,42 +38,39 @@ def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet", **opti
     return reader.schema(LOG_SCHEMA).load(path).select(*LOG_COLUMNS)
 
 
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def encode_value(payload: Column) -> Column:
     """A struct as JSON text with every field written, nulls and empty lists included."""
-    return F.to_json(payload, {"ignoreNullFields": "false"})
+    return F.to_json(payload, JSON_OPTIONS)
 
 
 def keyed_json_records(df: DataFrame, key: Column, payload: Column, topic: str,
-                       order: list[str]) -> DataFrame:
-    """Rows as topic records: ``key`` and JSON ``value`` as text, one output partition per key.
+                       order: list[Column], extra: list[Column] | None = None) -> DataFrame:
+    """Rows as topic records: ``key`` and JSON ``value`` as text.
 
-    Records of one key land in one partition, sorted by ``order`` (the arrival order), so
-    a consumer of any partition sees each transfer's records in sequence.
+    All records of one key go to one output partition, sorted by ``order`` (arrival
+    order), so a consumer of that partition sees each transfer's records in sequence.
     """
-    return (df.select(key.cast("string").alias("key"), encode_value(payload).alias("value"),
-                      F.lit(topic).alias("topic"), *order)
-            .repartition("key")
-            .sortWithinPartitions("key", *order))
+    return (df.repartition(key)
+            .sortWithinPartitions(key, *order)
+            .select(key.cast("string").alias("key"), encode_value(payload).alias("value"),
+                    F.lit(topic).alias("topic"), *(extra or [])))
 
 
-def write_json_log(df: DataFrame, path: str, key: Column, payload: Column, topic: str,
-                   order: list[str], fmt: str = "json", mode: str = "overwrite", **options) -> None:
-    """Write rows as a keyed JSON log (file export, or a Kafka topic with ``fmt="kafka"``).
-
-    Every row keeps the ``order`` columns beside key and value, so a reader can restore
-    arrival order without relying on file layout.
-    """
-    records = keyed_json_records(df, key, payload, topic, order)
-    writer = records.write.format(fmt).options(**options)
+def write_json_log(records: DataFrame, path: str, fmt: str = "json", mode: str = "overwrite",
+                   **options) -> None:
+    """Write keyed records (``key``, ``value``, ...) to files or, with ``fmt="kafka"``, a topic."""
     if fmt == "kafka":
-        records.selectExpr("key", "value").write.format("kafka").options(**options).save()
+        records.select("key", "value").write.format("kafka").options(**options).save()
         return
-    writer.mode(mode).save(path)
+    records.write.format(fmt).options(**options).mode(mode).save(path)
 
 
-def read_json_log(spark: SparkSession, path: str, payload_schema: str, order_schema: str,
-                  fmt: str = "json", **options) -> DataFrame:
-    """Read back a log written by :func:`write_json_log` and parse its payload."""
-    df = (spark.read.format(fmt).options(**options)
-          .schema(f"key string, value string, topic string, {order_schema}").load(path))
-    return df.withColumn("payload", F.from_json("value", payload_schema))
+def read_json_log(spark: SparkSession, path: str, payload_schema: str, fmt: str = "json",
+                  **options) -> DataFrame:
+    """Read back a keyed log written by :func:`write_json_log`; the payload is parsed into
+    ``payload`` with the given schema."""
+    df = spark.read.format(fmt).options(**options).schema("key string, value string, topic string").load(path)
+    return df.withColumn("payload", F.from_json("value", payload_schema, JSON_OPTIONS))
