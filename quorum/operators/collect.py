@@ -39,3 +39,14 @@ def gather_prefixes(requests: DataFrame, request_key: list[str], key: str, lengt
                                            F.struct("_pos", "_entry")))).alias("_pairs"))
     lists = lists.select(*request_key, F.transform("_pairs", lambda x: x["_entry"]).alias(out))
     return requests.join(lists, request_key, "left")
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (a global total, a horizon) to every row.
+
+    The single row is broadcast through an equi-join on a constant key; its size is fixed
+    at one row whatever the input size.
+    """
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
+            .drop("_one"))

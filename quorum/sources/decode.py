@@ -117,7 +117,7 @@ _ACTION_FIELDS = (f"named_struct('candidate', {_typed_candidate('p.candidate')},
 
 def _envelope() -> list[Column]:
     return [F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"),
-            F.col("key").cast("string").alias("record_key")]
+            F.col("key").cast("string").alias("record_key"), F.col("topic")]
 
 
 def _split(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +150,7 @@ def split_verdicts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = valid.select("partition", "offset", "ts", "record_key",
                          F.col("o.d.candidate.transferId").alias("transfer_id"),
                          F.col("o.d.rule").alias("rule"), F.col("o.d.candidate").alias("candidate"),
-                         F.col("o.d.matched").alias("matched"))
+                         F.col("o.d.matched").alias("matched"), "topic")
     return valid, rejects
 
 
@@ -160,18 +160,26 @@ def split_action_results(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = valid.select("partition", "offset", "ts", "record_key",
                          F.col("o.d.candidate.transferId").alias("transfer_id"),
                          F.col("o.d.action_id").alias("action_id"), F.col("o.d.rule").alias("rule"),
-                         F.col("o.d.candidate").alias("candidate"), F.col("o.d.status").alias("status"))
+                         F.col("o.d.candidate").alias("candidate"), F.col("o.d.status").alias("status"),
+                         "topic")
     return valid, rejects
 
 
+VERDICT_COLUMNS = ["partition", "offset", "ts", "record_key", "transfer_id", "rule", "candidate", "matched"]
+ACTION_COLUMNS = ["partition", "offset", "ts", "record_key", "transfer_id", "action_id", "rule", "candidate",
+                  "status"]
+
+
 def decode_verdicts(raw: DataFrame) -> DataFrame:
-    """Every valid verdict record as a typed row (defaults filled); see module notes."""
-    return split_verdicts(raw)[0]
+    """Every valid verdict record as a typed row (defaults filled); see module notes.
+
+    The jobs work on the frames of :func:`split_verdicts`, which also carry ``topic``."""
+    return split_verdicts(raw)[0].select(*VERDICT_COLUMNS)
 
 
 def decode_action_results(raw: DataFrame) -> DataFrame:
     """Every valid action-result record as a typed row (defaults filled)."""
-    return split_action_results(raw)[0]
+    return split_action_results(raw)[0].select(*ACTION_COLUMNS)
 
 
 def quarantine(verdict_raw: DataFrame, action_raw: DataFrame) -> DataFrame:
