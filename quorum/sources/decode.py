@@ -138,6 +138,8 @@ def spread_small_input(raw: DataFrame) -> DataFrame:
     Large inputs already arrive in many splits and are left alone (no extra shuffle);
     a small export stored as one row group would otherwise parse on a single core.
     """
+    if raw.isStreaming:
+        return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < cores:
         return raw.repartition(cores)
