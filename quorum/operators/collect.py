@@ -25,9 +25,12 @@ def gather_prefixes(requests: DataFrame, request_key: list[str], key: str, lengt
 
     ``requests`` has one row per ``request_key`` (which includes ``key``); ``entries``
     has one row per (``key``, ``position``). Requests with length 0 get an empty list.
+    The other request columns are carried through the grouping, so the result needs no
+    join back to the requests.
     """
+    carried = [c for c in requests.columns if c not in request_key]
     wanted = requests.select(
-        *request_key,
+        *request_key, *carried,
         F.explode_outer(F.when(F.col(length) >= 1, F.sequence(F.lit(1).cast("bigint"),
                                                                F.col(length).cast("bigint"))))
         .alias("_pos"))
@@ -35,10 +38,10 @@ def gather_prefixes(requests: DataFrame, request_key: list[str], key: str, lengt
                            F.col(entry).alias("_entry"))
     met = wanted.join(items, [key, "_pos"], "left")
     lists = met.groupBy(*request_key).agg(
+        *[F.first(c).alias(c) for c in carried],
         F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(),
                                            F.struct("_pos", "_entry")))).alias("_pairs"))
-    lists = lists.select(*request_key, F.transform("_pairs", lambda x: x["_entry"]).alias(out))
-    return requests.join(lists, request_key, "left")
+    return lists.select(*request_key, *carried, F.transform("_pairs", lambda x: x["_entry"]).alias(out))
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

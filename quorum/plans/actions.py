@@ -15,6 +15,7 @@ over the union of both sides ordered by (time, side).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,17 +144,59 @@ def asof_prefixes(rules: DataFrame, versions: DataFrame,
             .withColumn("prefix_len", F.coalesce(F.col("prefix_last.pos"), F.lit(0).cast("bigint"))))
 
 
+class ActionStage:
+    """The pieces of the action stage one job shares between its branches: the action
+    versions, first-report positions and rule aggregates with their required positions.
+
+    Versions and rule aggregates are persisted (memory, then disk) because several
+    branches read them; a lost block is recomputed from lineage.
+    """
+
+    def __init__(self, complete_rules_rows: DataFrame, actions: DataFrame, chunk_width: int = OFFSET_CHUNK,
+                 chunk_seconds: int = TIME_CHUNK_SECONDS, with_distinct: bool = False):
+        self.chunk_seconds = chunk_seconds
+        self.versions = action_versions(actions, chunk_width, with_distinct=with_distinct).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        self.firsts = first_positions(self.versions)
+        self.rules = with_required_positions(rule_aggregates(complete_rules_rows), self.firsts).persist(
+            StorageLevel.MEMORY_AND_DISK)
+
+    def judged(self) -> DataFrame:
+        """Rule aggregates with their as-of prefix, coverage and covered-entry count."""
+        judged = asof_prefixes(self.rules, self.versions, self.chunk_seconds)
+        return judged.select(
+            "*", covered_at(F.col("req_first_pos"), F.col("prefix_len")).alias("covered"),
+            covered_count_at(F.col("req_first_pos"), F.col("prefix_len")).alias("have"))
+
+    def entries(self) -> DataFrame:
+        return self.versions.select("transfer_id", F.col("result_count").alias("pos"),
+                                    F.struct("action_id", "rule_id", "status").alias("entry"))
+
+    def window_pairs(self, within_seconds: int = WITHIN_SECONDS) -> DataFrame:
+        """Each action version paired with every rule aggregate within the window, or alone;
+        with ``covered`` (false without a partner), ``have`` and ``need`` per pair."""
+        left = self.versions.select("transfer_id", F.col("partition").alias("action_partition"),
+                                    F.col("offset").alias("action_seq"), F.col("ts_max").alias("action_ts"),
+                                    "result_count")
+        right = self.rules.select("transfer_id", "rule_partition", "rule_seq", "rule_ts", "req_first_pos", "need")
+        pairs = band_join(left, right, "transfer_id", "action_ts", "rule_ts", within_seconds, how="left")
+        paired = F.col("rule_seq").isNotNull()
+        return pairs.select(
+            "transfer_id", "action_partition", "action_seq", "action_ts", "result_count",
+            "rule_partition", "rule_seq", "rule_ts",
+            (paired & F.coalesce(covered_at(F.col("req_first_pos"), F.col("result_count")), F.lit(False)))
+            .alias("covered"),
+            F.when(paired, covered_count_at(F.col("req_first_pos"), F.col("result_count")))
+            .otherwise(F.lit(0).cast("bigint")).alias("have"),
+            F.when(paired, F.col("need")).otherwise(F.lit(0).cast("bigint")).alias("need"))
+
+
 def judged_rule_aggregates(complete_rules_rows: DataFrame, actions: DataFrame,
                            chunk_width: int = OFFSET_CHUNK, chunk_seconds: int = TIME_CHUNK_SECONDS,
                            with_distinct: bool = False) -> tuple[DataFrame, DataFrame]:
     """(rule aggregates with their as-of prefix and coverage, action versions)."""
-    versions = action_versions(actions, chunk_width, with_distinct=with_distinct)
-    rules = with_required_positions(rule_aggregates(complete_rules_rows), first_positions(versions))
-    judged = asof_prefixes(rules, versions, chunk_seconds)
-    judged = judged.select(
-        "*", covered_at(F.col("req_first_pos"), F.col("prefix_len")).alias("covered"),
-        covered_count_at(F.col("req_first_pos"), F.col("prefix_len")).alias("have"))
-    return judged, versions
+    stage = ActionStage(complete_rules_rows, actions, chunk_width, chunk_seconds, with_distinct)
+    return stage.judged(), stage.versions
 
 
 def join_actions_asof(complete_rules_rows: DataFrame, actions: DataFrame, **kw) -> DataFrame:
@@ -167,11 +210,6 @@ def join_actions_asof(complete_rules_rows: DataFrame, actions: DataFrame, **kw)
         F.col("prefix_last.ts").alias("action_ts"), "covered")
 
 
-def _entries(versions: DataFrame) -> DataFrame:
-    return versions.select("transfer_id", F.col("result_count").alias("pos"),
-                           F.struct("action_id", "rule_id", "status").alias("entry"))
-
-
 def complete_actions(complete_rules_rows: DataFrame, actions: DataFrame, exact: bool = False,
                      **kw) -> DataFrame:
     """The action stage: each rule aggregate whose as-of prefix covers its required actions,
@@ -179,40 +217,23 @@ def complete_actions(complete_rules_rows: DataFrame, actions: DataFrame, exact:
 
     With ``exact`` the distinct reported ids must equal the distinct required ids.
     """
-    judged, versions = judged_rule_aggregates(complete_rules_rows, actions, with_distinct=exact, **kw)
+    stage = ActionStage(complete_rules_rows, actions, with_distinct=exact, **kw)
+    judged = stage.judged()
     passed = F.col("covered")
     if exact:
         passed = passed & (F.col("prefix_last.distinct") ==
                            F.size(F.array_distinct("required_action_ids")))
     emitted = judged.where(passed).select(*RULE_KEY, F.col("rule_ts").alias("ts"),
                                           F.col("prefix_len").alias("result_count"))
-    out = gather_prefixes(emitted, RULE_KEY, "transfer_id", "result_count", _entries(versions),
+    out = gather_prefixes(emitted, RULE_KEY, "transfer_id", "result_count", stage.entries(),
                           "pos", "entry", "action_results")
     return out.select(*RULE_KEY, "ts", "result_count", "action_results")
 
 
 def window_pairs(complete_rules_rows: DataFrame, actions: DataFrame,
                  within_seconds: int = WITHIN_SECONDS, chunk_width: int = OFFSET_CHUNK) -> DataFrame:
-    """Each action version paired with every rule aggregate within the window, or alone.
-
-    Adds ``covered`` (false without a partner), ``have`` and ``need`` per pair.
-    """
-    versions = action_versions(actions, chunk_width)
-    rules = with_required_positions(rule_aggregates(complete_rules_rows), first_positions(versions))
-    left = versions.select("transfer_id", F.col("partition").alias("action_partition"),
-                           F.col("offset").alias("action_seq"), F.col("ts_max").alias("action_ts"),
-                           "result_count")
-    right = rules.select("transfer_id", "rule_partition", "rule_seq", "rule_ts", "req_first_pos", "need")
-    pairs = band_join(left, right, "transfer_id", "action_ts", "rule_ts", within_seconds, how="left")
-    paired = F.col("rule_seq").isNotNull()
-    return pairs.select(
-        "transfer_id", "action_partition", "action_seq", "action_ts", "result_count",
-        "rule_partition", "rule_seq", "rule_ts",
-        (paired & F.coalesce(covered_at(F.col("req_first_pos"), F.col("result_count")), F.lit(False)))
-        .alias("covered"),
-        F.when(paired, covered_count_at(F.col("req_first_pos"), F.col("result_count")))
-        .otherwise(F.lit(0).cast("bigint")).alias("have"),
-        F.when(paired, F.col("need")).otherwise(F.lit(0).cast("bigint")).alias("need"))
+    """Each action version paired with every rule aggregate within the window, or alone."""
+    return ActionStage(complete_rules_rows, actions, chunk_width).window_pairs(within_seconds)
 
 
 def join_rules_within(complete_rules_rows: DataFrame, actions: DataFrame, **kw) -> DataFrame:
@@ -230,20 +251,20 @@ def discarded_window_completions(complete_rules_rows: DataFrame, actions: DataFr
 
 
 def complete_actions_either(complete_rules_rows: DataFrame, actions: DataFrame,
-                            chunk_width: int = OFFSET_CHUNK, **kw) -> DataFrame:
+                            chunk_width: int = OFFSET_CHUNK, within_seconds: int = WITHIN_SECONDS) -> DataFrame:
     """Action stage firing on either input: as-of completions plus covered window pairs,
     each action version once."""
-    judged, versions = judged_rule_aggregates(complete_rules_rows, actions, chunk_width=chunk_width)
-    asof = judged.where("covered").select("transfer_id", F.col("prefix_len").alias("pos"))
-    window = (window_pairs(complete_rules_rows, actions, chunk_width=chunk_width, **kw).where("covered")
+    stage = ActionStage(complete_rules_rows, actions, chunk_width)
+    asof = stage.judged().where("covered").select("transfer_id", F.col("prefix_len").alias("pos"))
+    window = (stage.window_pairs(within_seconds).where("covered")
               .select("transfer_id", F.col("result_count").alias("pos")))
     chosen = asof.unionByName(window).distinct()
-    ids = versions.select("transfer_id", F.col("result_count").alias("pos"),
-                          F.col("partition").alias("action_partition"), F.col("offset").alias("action_seq"),
-                          F.col("ts_max").alias("ts"))
+    ids = stage.versions.select("transfer_id", F.col("result_count").alias("pos"),
+                                F.col("partition").alias("action_partition"), F.col("offset").alias("action_seq"),
+                                F.col("ts_max").alias("ts"))
     chosen = chosen.join(ids, ["transfer_id", "pos"]).withColumnRenamed("pos", "result_count")
     key = ["transfer_id", "action_partition", "action_seq"]
-    out = gather_prefixes(chosen, key, "transfer_id", "result_count", _entries(versions),
+    out = gather_prefixes(chosen, key, "transfer_id", "result_count", stage.entries(),
                           "pos", "entry", "action_results")
     return out.select(*key, "ts", "result_count", "action_results")
 

@@ -9,6 +9,7 @@ version, so a transfer that overshoots later still fired at the right moment.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,8 @@ def complete_rules(verdicts: DataFrame, chunk_width: int = OFFSET_CHUNK) -> Data
     a count bounded by the rules one record declares, so the lists are gathered by
     position instead of being carried along a window over the whole transfer.
     """
-    versions = rule_versions(verdicts, chunk_width)
+    # Read twice (firings and list entries): kept once rather than scanned twice.
+    versions = rule_versions(verdicts, chunk_width).persist(StorageLevel.MEMORY_AND_DISK)
     fired = (versions.where(gate_passes(F.col("verdict_count"), F.col("declared_count")))
              .select("transfer_id", "partition", F.col("offset").alias("seq"),
                      F.col("ts_max").alias("ts"), "verdict_count", "declared_rule_ids"))

@@ -19,6 +19,7 @@ are ignored and defaults are filled: ids ``"undefined"``, lists empty, action id
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,6 +127,12 @@ def _split(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> tupl
     spread = spread_small_input(raw)
     checked = spread.select("key", "value", "topic", "partition", "offset", "timestamp",
                             _decoded(spread, shape, reason_sql, fields_sql).alias("o"))
+    if not raw.isStreaming:
+        # A job reads the decoded topic from several branches (valid rows, rejects, each
+        # side of a scan); column pruning gives each branch its own subtree, so without
+        # this every branch would parse the JSON again. Blocks spill to disk and are
+        # recomputed from the scan if an executor is lost.
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     valid = checked.select(*_envelope(), F.explode(F.filter(F.array("o"), lambda o: o.reason.isNull())).alias("o"))
     rejects = checked.select("topic", "partition", "offset", "value",
                              F.explode(F.filter(F.array("o"), lambda o: o.reason.isNotNull())).alias("o"))
