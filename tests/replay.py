@@ -8,7 +8,7 @@ Tests compare the distributed jobs with it on small logs.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 STATUSES = {"REJECT", "RETRY", "NOT_APPLICABLE", "FALLBACK"}
@@ -193,3 +193,120 @@ def join_rules_within(rule_rows, actions, within=timedelta(hours=2)):
             for r in partners:
                 out.append((tid, part, off, ts, i + 1, r[1], r[2], r[3], covers(entries, r[7])))
     return out
+
+
+def rule_changelog(verdicts):
+    """(transfer, partition, seq, ts, verdict count, declared count, matched count)."""
+    out = []
+    for tid, rows in by_transfer(verdicts).items():
+        n = m = 0
+        ts_max = None
+        for r in rows:
+            n += 1
+            m += 1 if r["matched"] else 0
+            ts_max = r["ts"] if ts_max is None else max(ts_max, r["ts"])
+            out.append((tid, r["partition"], r["offset"], ts_max, n, len(r["candidate"]["rules"]), m))
+    return out
+
+
+def action_changelog(actions):
+    """(transfer, partition, seq, ts, result count, distinct action ids so far)."""
+    out = []
+    for tid, rows in by_transfer(actions).items():
+        seen, ts_max = set(), None
+        for i, r in enumerate(rows):
+            seen.add(r["action_id"])
+            ts_max = r["ts"] if ts_max is None else max(ts_max, r["ts"])
+            out.append((tid, r["partition"], r["offset"], ts_max, i + 1, len(seen)))
+    return out
+
+
+def collect_rule_results(verdicts):
+    out = []
+    for tid, rows in by_transfer(verdicts).items():
+        entries = tuple((r["rule"]["id"], r["matched"], tuple(a["id"] for a in r["rule"]["actions"])) for r in rows)
+        required = tuple(a for e in entries if e[1] for a in e[2])
+        last = rows[-1]
+        out.append((tid, len(rows), entries, tuple(x["id"] for x in last["candidate"]["rules"]), required,
+                    last["partition"], last["offset"], max(r["ts"] for r in rows)))
+    return out
+
+
+def join_actions_asof(rule_rows, actions):
+    """(transfer, rule partition, rule seq, rule ts, count, last partition, last seq, ts, covered)."""
+    versions = action_versions(actions)
+    out = []
+    for (tid, part, seq, ts, _n, _d, _v, required) in rule_rows:
+        prefix = asof_prefix(versions.get(tid, []), ts)
+        if not prefix:
+            out.append((tid, part, seq, ts, None, None, None, None, False))
+            continue
+        last = prefix[-1]
+        out.append((tid, part, seq, ts, len(prefix), last[0], last[1], last[2],
+                    covers([v[3] for v in prefix], required)))
+    return out
+
+
+def complete_actions_either(rule_rows, actions):
+    """(transfer, action partition, action seq, ts, count, results) per chosen version."""
+    versions = action_versions(actions)
+    chosen = set()
+    for (tid, _p, _s, ts, _n, _d, _v, required) in rule_rows:
+        prefix = asof_prefix(versions.get(tid, []), ts)
+        if prefix and covers([v[3] for v in prefix], required):
+            chosen.add((tid, len(prefix)))
+    for row in join_rules_within(rule_rows, actions):
+        if row[8]:
+            chosen.add((row[0], row[4]))
+    out = []
+    for tid, n in chosen:
+        vs = versions[tid]
+        last = vs[n - 1]
+        out.append((tid, last[0], last[1], last[2], n, tuple(v[3] for v in vs[:n])))
+    return out
+
+
+def transfer_status(verdicts, actions):
+    rules = complete_rules(verdicts)
+    done = complete_actions(rules, actions)
+    vt, at = by_transfer(verdicts), by_transfer(actions)
+    fired, completions = Counter(r[0] for r in rules), Counter(d[0] for d in done)
+    out = []
+    for tid in set(vt) | set(at):
+        vs, as_ = vt.get(tid, []), at.get(tid, [])
+        stamps = [r["ts"] for r in vs + as_]
+        stage = "complete" if completions[tid] else ("awaiting_actions" if fired[tid] else "awaiting_verdicts")
+        out.append((tid, stage, len(vs), len(vs[-1]["candidate"]["rules"]) if vs else None, len(as_),
+                    fired[tid], completions[tid], min(stamps), max(stamps)))
+    return out
+
+
+def transfer_timeline(verdicts, actions):
+    rows = ([("verdict", 1, r) for r in verdicts] + [("action", 0, r) for r in actions])
+    per = defaultdict(list)
+    for side, rank, r in rows:
+        per[r["transfer_id"]].append((r["ts"], rank, r["offset"], r["partition"], side, r))
+    out = []
+    for tid, items in per.items():
+        for step, (ts, _rank, off, part, side, r) in enumerate(sorted(items, key=lambda x: x[:4]), start=1):
+            if side == "verdict":
+                out.append((side, part, off, tid, step, ts, r["rule"]["id"], r["matched"], None, None))
+            else:
+                out.append((side, part, off, tid, step, ts, r["rule"]["id"], None, r["action_id"], r["status"]))
+    return out
+
+
+def candidate_versions(verdicts):
+    out = []
+    for tid, rows in by_transfer(verdicts).items():
+        runs = []
+        for r in rows:
+            if runs and runs[-1][0] == r["candidate"]:
+                runs[-1][3] += 1
+            else:
+                runs.append([r["candidate"], r["partition"], r["offset"], 1])
+        if len(runs) >= 2:
+            for i, (cand, part, off, n) in enumerate(runs, start=1):
+                out.append((tid, i, part, off, n, tuple(x["id"] for x in cand["rules"])))
+    return out
+
