@@ -81,6 +81,32 @@ def collect_rule_results(verdicts: DataFrame) -> DataFrame:
                       F.col("_last.offset").alias("last_seq"), "ts")
 
 
+# Flush interval of the collapsed changelog: one second, like a one-second commit interval.
+FLUSH_SECONDS = 1
+
+
+def coalesce_changelog(verdicts: DataFrame, interval_seconds: float = FLUSH_SECONDS,
+                       chunk_width: int = OFFSET_CHUNK) -> DataFrame:
+    """The rule changelog collapsed to the last version per transfer per interval (aligned
+    to the Unix epoch), as a periodic cache flush would emit it, and whether that collapsed
+    version passes the gate. A count that jumps past the declared number inside one
+    interval never fires here."""
+    log = rule_changelog(verdicts, chunk_width)
+    width = int(interval_seconds * 1_000_000)
+    start = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(width)).cast("bigint") * F.lit(width))
+    last = log.groupBy("transfer_id", start.alias("window_start")).agg(
+        F.max_by(F.struct("partition", "seq", "verdict_count", "declared_count"),
+                 F.struct("seq", "partition")).alias("_v"))
+    return last.select("transfer_id", "window_start", "_v.partition", "_v.seq", "_v.verdict_count",
+                       "_v.declared_count",
+                       gate_passes(F.col("_v.verdict_count"), F.col("_v.declared_count")).alias("fires"))
+
+
+def coalesce_changelog_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collapsed rule changelog (one-second intervals), from the exported verdict topic."""
+    return coalesce_changelog(load_logs(spark, tables_dir).verdicts)
+
+
 def rule_changelog_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each transfer's rule aggregate, from the exported verdict topic."""
     return rule_changelog(load_logs(spark, tables_dir).verdicts)

@@ -310,3 +310,18 @@ def candidate_versions(verdicts):
                 out.append((tid, i, part, off, n, tuple(x["id"] for x in cand["rules"])))
     return out
 
+
+
+def coalesce_changelog(verdicts, interval_seconds=1):
+    """(transfer, window start, partition, seq, count, declared, fires) per interval."""
+    from datetime import datetime
+    last = {}
+    epoch = datetime(1970, 1, 1)
+    for (tid, part, seq, ts, n, declared, _m) in rule_changelog(verdicts):
+        micros = (ts - epoch) // timedelta(microseconds=1)
+        width = int(interval_seconds * 1_000_000)
+        start = epoch + timedelta(microseconds=(micros // width) * width)
+        key = (tid, start)
+        if key not in last or (seq, part) > (last[key][1], last[key][0]):
+            last[key] = (part, seq, n, declared)
+    return [(k[0], k[1], v[0], v[1], v[2], v[3], v[3] > 0 and v[2] == v[3]) for k, v in last.items()]

@@ -10,7 +10,7 @@ from quorum.plans import actions as A
 from quorum.plans import reports as R
 from quorum.plans import transfers as T
 from quorum.plans.inputs import load_logs
-from quorum.plans.rules import collect_rule_results, complete_rules, rule_changelog
+from quorum.plans.rules import coalesce_changelog, collect_rule_results, complete_rules, rule_changelog
 from tests import replay
 from tests.conftest import data_dir
 from tests.helpers import raw_records, rows_of
@@ -129,3 +129,9 @@ def test_hot_keys_are_ranked_counts(case):
     got = rows_of(R.hot_transfer_keys(case["logs"]).orderBy("rank"))
     assert [(g[0], g[1], g[2]) for g in got] == [(i + 1, k, n) for i, (k, n) in enumerate(best)]
     assert all(abs(g[5] - g[2] / total) < 1e-12 for g in got)
+
+
+@pytest.mark.parametrize("interval", [1, 600])
+def test_coalesce_changelog(case, interval):
+    same(coalesce_changelog(case["logs"].verdicts, interval_seconds=interval),
+         replay.coalesce_changelog(case["verdicts"], interval))
