@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quorum.functions import arrival_order, required_actions
 from quorum.operators import gather_prefixes, offset_chunk, ordered_list, running_scan
 from quorum.plans.inputs import load_logs, verdict_rows
+from quorum.sources.decode import compose_checked_sql
 
 # Offsets per scan chunk: bounds the rows of one transfer that a single task scans.
 OFFSET_CHUNK = 1 << 20
@@ -120,3 +121,57 @@ def complete_rules_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 def collect_rule_results_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final rule aggregate of every transfer, from the exported verdict topic."""
     return collect_rule_results(load_logs(spark, tables_dir).verdicts)
+
+
+# Reference SQL (DuckDB), used by tests as an independent oracle. Positions and running
+# timestamps come from window functions over the valid verdicts; a firing's list is the
+# verdicts at positions 1..n of its transfer.
+VERDICT_POSITIONS_CTE = """
+, vpos AS (
+  SELECT *, row_number() OVER w AS n, max("timestamp") OVER w AS run_ts,
+         sum(CASE WHEN matched THEN 1 ELSE 0 END) OVER w AS matched_so_far
+  FROM verdicts
+  WINDOW w AS (PARTITION BY transfer_id ORDER BY "offset", "partition" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+COMPLETE_RULES_CTE = VERDICT_POSITIONS_CTE + """
+, fired AS (SELECT * FROM vpos WHERE n = len(declared_rule_ids) AND n > 0)
+, complete_rules AS (
+  SELECT f.transfer_id, f."partition", f."offset" AS seq, any_value(f.run_ts) AS ts, any_value(f.n) AS verdict_count,
+         any_value(f.declared_rule_ids) AS declared_rule_ids,
+         list({'rule_id': p.rule_id, 'matched': p.matched, 'action_ids': p.action_ids} ORDER BY p.n) AS verdicts,
+         flatten(list(CASE WHEN p.matched THEN p.action_ids ELSE [] END ORDER BY p.n)) AS required_action_ids
+  FROM fired f JOIN vpos p ON p.transfer_id = f.transfer_id AND p.n <= f.n
+  GROUP BY f.transfer_id, f."partition", f."offset")
+"""
+
+
+
+
+# The rule stage: every firing with its verdicts and required action ids.
+COMPLETE_RULES_SQL = compose_checked_sql(COMPLETE_RULES_CTE, "SELECT * FROM complete_rules")
+
+# Every version of each transfer's rule aggregate with the gate's counts.
+RULE_CHANGELOG_SQL = compose_checked_sql(VERDICT_POSITIONS_CTE, """
+SELECT transfer_id, "partition", "offset" AS seq, run_ts AS ts, n AS verdict_count,
+       len(declared_rule_ids) AS declared_count, matched_so_far AS matched_count FROM vpos""")
+
+# The final rule aggregate of every transfer.
+COLLECT_RULE_RESULTS_SQL = compose_checked_sql("", """
+SELECT transfer_id, count(*) AS verdict_count,
+       list({'rule_id': rule_id, 'matched': matched, 'action_ids': action_ids} ORDER BY "offset", "partition") AS verdicts,
+       arg_max(declared_rule_ids, {'o': "offset", 'p': "partition"}) AS declared_rule_ids,
+       flatten(list(CASE WHEN matched THEN action_ids ELSE [] END ORDER BY "offset", "partition")) AS required_action_ids,
+       arg_max("partition", {'o': "offset", 'p': "partition"}) AS last_partition, max("offset") AS last_seq,
+       max("timestamp") AS ts
+FROM verdicts GROUP BY transfer_id""")
+
+# The changelog collapsed to the last version per transfer per one-second interval.
+COALESCE_CHANGELOG_SQL = compose_checked_sql(VERDICT_POSITIONS_CTE, """
+SELECT transfer_id, make_timestamp(CAST(floor(epoch_us(run_ts) / 1000000) AS BIGINT) * 1000000) AS window_start,
+       arg_max("partition", {'o': "offset", 'p': "partition"}) AS "partition",
+       max("offset") AS seq,
+       arg_max(n, {'o': "offset", 'p': "partition"}) AS verdict_count,
+       arg_max(len(declared_rule_ids), {'o': "offset", 'p': "partition"}) AS declared_count,
+       arg_max(n = len(declared_rule_ids) AND n > 0, {'o': "offset", 'p': "partition"}) AS fires
+FROM vpos GROUP BY ALL""")

@@ -194,3 +194,93 @@ def decode_action_results(raw: DataFrame) -> DataFrame:
 def quarantine(verdict_raw: DataFrame, action_raw: DataFrame) -> DataFrame:
     """Every record of either topic that fails validation, with its first reason."""
     return split_verdicts(verdict_raw)[1].unionByName(split_action_results(action_raw)[1])
+
+
+# Reference SQL (DuckDB) for decoding, used by tests as an independent oracle. Each is
+# the body of a CTE over the raw topic table and yields every record with ``reason``
+# (null when valid) and the flattened fields of valid records.
+
+def _sql_bad(path: str, allowed: str) -> str:
+    return f"coalesce(json_type(s, '{path}'), 'NULL') NOT IN ({allowed}, 'NULL')"
+
+
+_SQL_RULE_LIST_BAD = """coalesce(list_bool_or([json_type(x) NOT IN ('OBJECT', 'NULL')
+        OR (json_type(x) = 'OBJECT' AND (coalesce(json_type(x, '$.id'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+            OR coalesce(json_type(x, '$.actions'), 'NULL') NOT IN ('ARRAY', 'NULL')
+            OR coalesce(list_bool_or([json_type(y) NOT IN ('OBJECT', 'NULL')
+                 OR (json_type(y) = 'OBJECT' AND coalesce(json_type(y, '$.id'), 'NULL') NOT IN ('VARCHAR', 'NULL'))
+                 for y in json_extract(x, '$.actions[*]')]), false)))
+        for x in json_extract(s, '$.candidate.rules[*]')]), false)"""
+
+_SQL_OWN_ACTIONS_BAD = """coalesce(list_bool_or([json_type(y) NOT IN ('OBJECT', 'NULL')
+        OR (json_type(y) = 'OBJECT' AND coalesce(json_type(y, '$.id'), 'NULL') NOT IN ('VARCHAR', 'NULL'))
+        for y in json_extract(s, '$.rule.actions[*]')]), false)"""
+
+_SQL_NULL_ELEMENTS = """(coalesce(list_contains([json_type(y) for y in json_extract(s, '$.rule.actions[*]')], 'NULL'), false)
+        OR coalesce(list_bool_or([json_type(x) = 'NULL'
+             OR coalesce(list_contains([json_type(y) for y in json_extract(x, '$.actions[*]')], 'NULL'), false)
+             for x in json_extract(s, '$.candidate.rules[*]')]), false))"""
+
+_SQL_COMMON_BAD = f"""{_sql_bad('$.rule', "'OBJECT'")} OR {_sql_bad('$.rule.id', "'VARCHAR'")}
+        OR {_sql_bad('$.rule.actions', "'ARRAY'")} OR {_SQL_OWN_ACTIONS_BAD}
+        OR {_sql_bad('$.candidate', "'OBJECT'")} OR {_sql_bad('$.candidate.transferId', "'VARCHAR'")}
+        OR {_sql_bad('$.candidate.rules', "'ARRAY'")} OR {_SQL_RULE_LIST_BAD}"""
+
+_SQL_FIELDS = """coalesce(json_extract_string(s, '$.candidate.transferId'), 'undefined') AS transfer_id,
+    coalesce(json_extract_string(s, '$.rule.id'), 'undefined') AS rule_id,
+    coalesce([json_extract_string(y, '$.id') for y in json_extract(s, '$.rule.actions[*]')], []) AS action_ids,
+    coalesce([coalesce(json_extract_string(x, '$.id'), 'undefined') for x in json_extract(s, '$.candidate.rules[*]')],
+             []) AS declared_rule_ids"""
+
+VERDICT_CHECKS_SQL = f"""
+  SELECT key, value, topic, "partition", "offset", "timestamp", CAST(key AS VARCHAR) AS record_key,
+    CASE WHEN value IS NULL THEN 'null_value'
+      WHEN s IS NULL OR NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'malformed'
+      WHEN {_SQL_COMMON_BAD} OR {_sql_bad('$.matched', "'BOOLEAN'")} THEN 'malformed'
+      WHEN coalesce(json_type(s, '$.rule'), 'NULL') = 'NULL' OR coalesce(json_type(s, '$.candidate'), 'NULL') = 'NULL'
+           OR coalesce(json_type(s, '$.matched'), 'NULL') = 'NULL' THEN 'missing_field'
+      WHEN {_SQL_NULL_ELEMENTS} THEN 'null_element'
+    END AS reason,
+    {_SQL_FIELDS},
+    CAST(json_extract(s, '$.matched') AS BOOLEAN) AS matched
+  FROM (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS s FROM verdict_log)"""
+
+ACTION_CHECKS_SQL = f"""
+  SELECT key, value, topic, "partition", "offset", "timestamp", CAST(key AS VARCHAR) AS record_key,
+    CASE WHEN value IS NULL THEN 'null_value'
+      WHEN s IS NULL OR NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'malformed'
+      WHEN {_SQL_COMMON_BAD} OR {_sql_bad('$.action', "'OBJECT'")} OR {_sql_bad('$.action.id', "'VARCHAR'")}
+           OR {_sql_bad('$.actionResultStatus', "'VARCHAR'")} THEN 'malformed'
+      WHEN coalesce(json_type(s, '$.action'), 'NULL') = 'NULL' OR coalesce(json_type(s, '$.rule'), 'NULL') = 'NULL'
+           OR coalesce(json_type(s, '$.candidate'), 'NULL') = 'NULL'
+           OR coalesce(json_type(s, '$.actionResultStatus'), 'NULL') = 'NULL' THEN 'missing_field'
+      WHEN {_SQL_NULL_ELEMENTS} THEN 'null_element'
+      WHEN json_extract_string(s, '$.actionResultStatus') NOT IN ('REJECT', 'RETRY', 'NOT_APPLICABLE', 'FALLBACK')
+           THEN 'unknown_status'
+    END AS reason,
+    {_SQL_FIELDS},
+    json_extract_string(s, '$.action.id') AS action_id,
+    json_extract_string(s, '$.actionResultStatus') AS status
+  FROM (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS s FROM action_log)"""
+
+
+def with_checked_logs(query: str) -> str:
+    """Prefix a DuckDB query with the CTEs ``vchk``/``achk`` (every record, checked) and
+    ``verdicts``/``actions`` (valid records only)."""
+    return (f"WITH vchk AS ({VERDICT_CHECKS_SQL}), achk AS ({ACTION_CHECKS_SQL}), "
+            "verdicts AS (SELECT * FROM vchk WHERE reason IS NULL), "
+            "actions AS (SELECT * FROM achk WHERE reason IS NULL) " + query)
+
+
+# Every record that fails validation, with its reason.
+QUARANTINE_REJECTS_SQL = with_checked_logs("""
+SELECT topic, "partition", "offset", value, reason FROM vchk WHERE reason IS NOT NULL
+UNION ALL
+SELECT topic, "partition", "offset", value, reason FROM achk WHERE reason IS NOT NULL""")
+
+
+def compose_checked_sql(ctes: str, query: str) -> str:
+    """A full DuckDB query: the checked-log CTEs, then ``ctes`` (each starting with a
+    comma), then ``query``."""
+    head = with_checked_logs("")
+    return f"{head}\n{ctes}\n{query}"
