@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from quorum.functions import arrival_order, covered_at, covered_count_at
 from quorum.operators import band_join, gather_prefixes, offset_chunk, ordered_list, running_scan, time_chunk
 from quorum.plans.inputs import action_rows, load_logs
-from quorum.plans.rules import OFFSET_CHUNK, complete_rules
+from quorum.plans.rules import COMPLETE_RULES_CTE, OFFSET_CHUNK, complete_rules
+from quorum.sources.decode import compose_checked_sql
 
 # Width of the event-time chunks used by the as-of scan.
 TIME_CHUNK_SECONDS = 3600
@@ -309,3 +310,79 @@ def complete_actions_exact_from_tables(spark: SparkSession, tables_dir: str) ->
     """The action stage with set-equality coverage, from both topics."""
     logs = load_logs(spark, tables_dir)
     return complete_actions(complete_rules(logs.verdicts), logs.actions, exact=True)
+
+
+# Reference SQL (DuckDB), used by tests as an independent oracle: positions, running
+# timestamps and prefixes from window functions, coverage by explicit list tests.
+ACTION_POSITIONS_CTE = """
+, apos AS (
+  SELECT transfer_id, "partition", "offset", "timestamp", action_id, rule_id, status,
+         row_number() OVER w AS n, max("timestamp") OVER w AS run_ts,
+         sum(CASE WHEN first_of_id THEN 1 ELSE 0 END) OVER w AS distinct_so_far,
+         list(action_id) OVER w AS ids
+  FROM (SELECT *, row_number() OVER (PARTITION BY transfer_id, action_id ORDER BY "offset", "partition") = 1
+                  AS first_of_id FROM actions)
+  WINDOW w AS (PARTITION BY transfer_id ORDER BY "offset", "partition" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+
+def _covers_sql(required: str, reported: str) -> str:
+    return (f"(len([x for x in {required} if NOT coalesce(list_bool_or([y IS NOT DISTINCT FROM x "
+            f"for y in {reported}]), false)]) = 0)")
+
+
+def _distinct_with_null_sql(xs: str) -> str:
+    return f"(len(list_distinct({xs})) + CASE WHEN len([e for e in {xs} if e IS NULL]) > 0 THEN 1 ELSE 0 END)"
+
+
+ASOF_CTE = COMPLETE_RULES_CTE + ACTION_POSITIONS_CTE + f"""
+, asof_prefix AS (
+  SELECT r.transfer_id, r."partition" AS rule_partition, r.seq AS rule_seq, r.ts AS rule_ts,
+         any_value(r.required_action_ids) AS required_action_ids,
+         count(a.n) AS prefix_len, arg_max(a."partition", a.n) AS last_partition,
+         arg_max(a."offset", a.n) AS last_seq, max(a.run_ts) AS action_ts,
+         list({{'action_id': a.action_id, 'rule_id': a.rule_id, 'status': a.status}} ORDER BY a.n)
+           FILTER (WHERE a.n IS NOT NULL) AS action_results,
+         coalesce(list(a.action_id ORDER BY a.n) FILTER (WHERE a.n IS NOT NULL), []) AS prefix_ids
+  FROM complete_rules r LEFT JOIN apos a ON a.transfer_id = r.transfer_id AND a.run_ts <= r.ts
+  GROUP BY r.transfer_id, r."partition", r.seq, r.ts)
+, judged AS (
+  SELECT *, prefix_len > 0 AND {_covers_sql('required_action_ids', 'prefix_ids')} AS covered,
+         prefix_len > 0 AND {_covers_sql('required_action_ids', 'prefix_ids')}
+           AND {_distinct_with_null_sql('prefix_ids')} = {_distinct_with_null_sql('required_action_ids')} AS exact
+  FROM asof_prefix)
+, window_pairs AS (
+  SELECT a.transfer_id, a."partition" AS action_partition, a."offset" AS action_seq, a.run_ts AS action_ts,
+         a.n AS result_count, r."partition" AS rule_partition, r.seq AS rule_seq, r.ts AS rule_ts,
+         coalesce(r.seq IS NOT NULL AND {_covers_sql('r.required_action_ids', 'a.ids')}, false) AS covered
+  FROM apos a LEFT JOIN complete_rules r ON r.transfer_id = a.transfer_id
+       AND r.ts BETWEEN a.run_ts - INTERVAL 2 HOUR AND a.run_ts + INTERVAL 2 HOUR)
+"""
+
+# Every version of each transfer's action aggregate.
+ACTION_CHANGELOG_SQL = compose_checked_sql(ACTION_POSITIONS_CTE, """
+SELECT transfer_id, "partition", "offset" AS seq, run_ts AS ts, n AS result_count,
+       distinct_so_far AS distinct_action_ids FROM apos""")
+
+# Each rule aggregate with its as-of action prefix.
+JOIN_ACTIONS_ASOF_SQL = compose_checked_sql(ASOF_CTE, """
+SELECT transfer_id, rule_partition, rule_seq, rule_ts, CASE WHEN prefix_len > 0 THEN prefix_len END AS result_count,
+       last_partition AS last_action_partition, last_seq AS last_action_seq, action_ts, covered FROM judged""")
+
+# The action stage.
+COMPLETE_ACTIONS_SQL = compose_checked_sql(ASOF_CTE, """
+SELECT transfer_id, rule_partition, rule_seq, rule_ts AS ts, prefix_len AS result_count, action_results
+FROM judged WHERE covered""")
+
+# The action stage with set-equality coverage.
+COMPLETE_ACTIONS_EXACT_SQL = compose_checked_sql(ASOF_CTE, """
+SELECT transfer_id, rule_partition, rule_seq, rule_ts AS ts, prefix_len AS result_count, action_results
+FROM judged WHERE exact""")
+
+# Action versions paired with rule aggregates within two hours.
+JOIN_RULES_WITHIN_SQL = compose_checked_sql(ASOF_CTE, "SELECT * FROM window_pairs")
+
+# The covered pairs of the two-hour branch.
+DISCARDED_WINDOW_COMPLETIONS_SQL = compose_checked_sql(ASOF_CTE, """
+SELECT transfer_id, action_partition, action_seq, rule_partition, rule_seq, action_ts, rule_ts, result_count
+FROM window_pairs WHERE covered""")

@@ -11,7 +11,7 @@ from quorum.operators.collect import attach_one_row
 from quorum.plans.inputs import Logs, load_logs, verdict_rows
 from quorum.plans.rules import OFFSET_CHUNK, complete_rules
 from quorum.session import fresh_work_dir
-from quorum.sources.decode import ACTION_COLUMNS, VERDICT_COLUMNS
+from quorum.sources.decode import ACTION_COLUMNS, VERDICT_COLUMNS, compose_checked_sql
 from quorum.sources.logs import keyed_json_records, write_json_log
 
 def _valid_records(logs: Logs) -> DataFrame:
@@ -416,3 +416,94 @@ def transfer_timeline(logs: Logs, chunk_seconds: int = 3600) -> DataFrame:
 
 def transfer_timeline_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfer_timeline(load_logs(spark, tables_dir))
+
+
+# Reference SQL (DuckDB), used by tests as an independent oracle.
+_RAW = "(SELECT * FROM verdict_log UNION ALL SELECT * FROM action_log)"
+_VALID = ("(SELECT 'verdicts' AS source, topic, \"partition\", \"offset\", \"timestamp\", record_key, transfer_id "
+          "FROM verdicts UNION ALL SELECT 'actions', topic, \"partition\", \"offset\", \"timestamp\", record_key, "
+          "transfer_id FROM actions)")
+
+TOPIC_OFFSET_RANGES_SQL = f"""
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing, min("timestamp") AS min_ts, max("timestamp") AS max_ts
+FROM {_RAW} GROUP BY topic, "partition"
+"""
+
+LATE_RECORDS_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp" AS ts, max_before,
+       (epoch_us(max_before) - epoch_us("timestamp")) // 1000000 AS lag_seconds
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM {_RAW})
+WHERE "timestamp" < max_before - INTERVAL 24 HOUR
+"""
+
+REDELIVERED_RECORDS_SQL = f"""
+SELECT topic, arg_min("partition", {{'o': "offset", 'p': "partition"}}) AS first_partition,
+       min("offset") AS first_offset, count(*) AS copies
+FROM {_RAW} GROUP BY topic, key, value, "timestamp" HAVING count(*) >= 2
+"""
+
+DEDUPE_REDELIVERIES_SQL = f"""
+SELECT key, value, topic, arg_min("partition", {{'o': "offset", 'p': "partition"}}) AS "partition",
+       min("offset") AS "offset", "timestamp",
+       arg_min(timestampType, {{'o': "offset", 'p': "partition"}}) AS timestampType
+FROM {_RAW} GROUP BY topic, key, value, "timestamp"
+"""
+
+KEY_MISMATCHES_SQL = compose_checked_sql("", f"""
+SELECT topic, "partition", "offset", record_key, transfer_id FROM {_VALID}
+WHERE record_key IS NULL OR record_key <> transfer_id""")
+
+UNDEFINED_TRANSFER_RECORDS_SQL = compose_checked_sql("", f"""
+SELECT topic, record_key, count(*) AS records, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM {_VALID} WHERE transfer_id = 'undefined' GROUP BY topic, record_key""")
+
+REJECT_REASON_COUNTS_SQL = compose_checked_sql("", """
+SELECT c.topic, c.reason, count(*) AS records, count(*) / any_value(t.n) AS share
+FROM (SELECT topic, reason FROM vchk WHERE reason IS NOT NULL UNION ALL
+      SELECT topic, reason FROM achk WHERE reason IS NOT NULL) c
+JOIN (SELECT topic, count(*) AS n FROM (SELECT topic FROM verdict_log UNION ALL SELECT topic FROM action_log)
+      GROUP BY topic) t ON t.topic = c.topic
+GROUP BY c.topic, c.reason""")
+
+RULE_MATCH_RATES_SQL = compose_checked_sql("", """
+SELECT rule_id, count(*) AS verdicts, sum(CASE WHEN matched THEN 1 ELSE 0 END) AS matched,
+       count(DISTINCT transfer_id) AS transfers, sum(CASE WHEN matched THEN 1 ELSE 0 END) / count(*) AS match_rate
+FROM verdicts GROUP BY rule_id""")
+
+ACTION_STATUS_MIX_SQL = compose_checked_sql("", """
+SELECT action_id, status, count(*) AS results, count(DISTINCT transfer_id) AS transfers,
+       count(*) / sum(count(*)) OVER (PARTITION BY action_id) AS share
+FROM actions GROUP BY action_id, status""")
+
+RETRY_OUTCOMES_SQL = compose_checked_sql("", """
+SELECT transfer_id, action_id, sum(CASE WHEN status = 'RETRY' THEN 1 ELSE 0 END) AS retries, count(*) AS results,
+       arg_max(status, {'o': "offset", 'p': "partition"}) AS final_status
+FROM actions GROUP BY transfer_id, action_id HAVING sum(CASE WHEN status = 'RETRY' THEN 1 ELSE 0 END) > 0""")
+
+HOT_TRANSFER_KEYS_SQL = compose_checked_sql("", f"""
+SELECT CAST(row_number() OVER (ORDER BY records DESC, transfer_id) AS INTEGER) AS rank, transfer_id, records,
+       verdicts, actions, records / (SELECT count(*) FROM {_VALID}) AS share
+FROM (SELECT transfer_id, count(*) AS records, count(*) FILTER (WHERE source = 'verdicts') AS verdicts,
+             count(*) FILTER (WHERE source = 'actions') AS actions FROM {_VALID} GROUP BY transfer_id)
+ORDER BY records DESC, transfer_id LIMIT 10""")
+
+UNDECLARED_RULE_VERDICTS_SQL = compose_checked_sql("", """
+SELECT "partition", "offset", transfer_id, rule_id, matched, declared_rule_ids FROM verdicts
+WHERE NOT list_contains(declared_rule_ids, rule_id)""")
+
+UNREQUIRED_ACTION_RESULTS_SQL = compose_checked_sql("", """
+SELECT a."partition", a."offset", a.transfer_id, a.action_id, a.rule_id, a.status FROM actions a
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT transfer_id, unnest(action_ids) AS action_id FROM verdicts WHERE matched) r
+                  WHERE r.transfer_id = a.transfer_id AND r.action_id IS NOT DISTINCT FROM a.action_id)""")
+
+TRANSFER_TIMELINE_SQL = compose_checked_sql("", """
+SELECT side, "partition", "offset", transfer_id,
+       row_number() OVER (PARTITION BY transfer_id ORDER BY "timestamp", rnk, "offset", "partition") AS step,
+       "timestamp" AS ts, rule_id, matched, action_id, status
+FROM (SELECT 'verdict' AS side, 1 AS rnk, "partition", "offset", transfer_id, "timestamp", rule_id, matched,
+             NULL::VARCHAR AS action_id, NULL::VARCHAR AS status FROM verdicts
+      UNION ALL
+      SELECT 'action', 0, "partition", "offset", transfer_id, "timestamp", rule_id, NULL::BOOLEAN, action_id, status
+      FROM actions)""")

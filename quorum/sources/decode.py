@@ -201,7 +201,7 @@ def quarantine(verdict_raw: DataFrame, action_raw: DataFrame) -> DataFrame:
 # (null when valid) and the flattened fields of valid records.
 
 def _sql_bad(path: str, allowed: str) -> str:
-    return f"coalesce(json_type(s, '{path}'), 'NULL') NOT IN ({allowed}, 'NULL')"
+    return f"coalesce(json_type(js, '{path}'), 'NULL') NOT IN ({allowed}, 'NULL')"
 
 
 _SQL_RULE_LIST_BAD = """coalesce(list_bool_or([json_type(x) NOT IN ('OBJECT', 'NULL')
@@ -210,58 +210,64 @@ _SQL_RULE_LIST_BAD = """coalesce(list_bool_or([json_type(x) NOT IN ('OBJECT', 'N
             OR coalesce(list_bool_or([json_type(y) NOT IN ('OBJECT', 'NULL')
                  OR (json_type(y) = 'OBJECT' AND coalesce(json_type(y, '$.id'), 'NULL') NOT IN ('VARCHAR', 'NULL'))
                  for y in json_extract(x, '$.actions[*]')]), false)))
-        for x in json_extract(s, '$.candidate.rules[*]')]), false)"""
+        for x in json_extract(js, '$.candidate.rules[*]')]), false)"""
 
 _SQL_OWN_ACTIONS_BAD = """coalesce(list_bool_or([json_type(y) NOT IN ('OBJECT', 'NULL')
         OR (json_type(y) = 'OBJECT' AND coalesce(json_type(y, '$.id'), 'NULL') NOT IN ('VARCHAR', 'NULL'))
-        for y in json_extract(s, '$.rule.actions[*]')]), false)"""
+        for y in json_extract(js, '$.rule.actions[*]')]), false)"""
 
-_SQL_NULL_ELEMENTS = """(coalesce(list_contains([json_type(y) for y in json_extract(s, '$.rule.actions[*]')], 'NULL'), false)
+_SQL_NULL_ELEMENTS = """(coalesce(list_contains([json_type(y) for y in json_extract(js, '$.rule.actions[*]')], 'NULL'), false)
         OR coalesce(list_bool_or([json_type(x) = 'NULL'
              OR coalesce(list_contains([json_type(y) for y in json_extract(x, '$.actions[*]')], 'NULL'), false)
-             for x in json_extract(s, '$.candidate.rules[*]')]), false))"""
+             for x in json_extract(js, '$.candidate.rules[*]')]), false))"""
 
 _SQL_COMMON_BAD = f"""{_sql_bad('$.rule', "'OBJECT'")} OR {_sql_bad('$.rule.id', "'VARCHAR'")}
         OR {_sql_bad('$.rule.actions', "'ARRAY'")} OR {_SQL_OWN_ACTIONS_BAD}
         OR {_sql_bad('$.candidate', "'OBJECT'")} OR {_sql_bad('$.candidate.transferId', "'VARCHAR'")}
         OR {_sql_bad('$.candidate.rules', "'ARRAY'")} OR {_SQL_RULE_LIST_BAD}"""
 
-_SQL_FIELDS = """coalesce(json_extract_string(s, '$.candidate.transferId'), 'undefined') AS transfer_id,
-    coalesce(json_extract_string(s, '$.rule.id'), 'undefined') AS rule_id,
-    coalesce([json_extract_string(y, '$.id') for y in json_extract(s, '$.rule.actions[*]')], []) AS action_ids,
-    coalesce([coalesce(json_extract_string(x, '$.id'), 'undefined') for x in json_extract(s, '$.candidate.rules[*]')],
+_SQL_FIELDS = """coalesce(json_extract_string(js, '$.candidate.transferId'), 'undefined') AS transfer_id,
+    coalesce(json_extract_string(js, '$.rule.id'), 'undefined') AS rule_id,
+    coalesce([json_extract_string(y, '$.id') for y in json_extract(js, '$.rule.actions[*]')], []) AS action_ids,
+    coalesce([coalesce(json_extract_string(x, '$.id'), 'undefined') for x in json_extract(js, '$.candidate.rules[*]')],
              []) AS declared_rule_ids"""
 
 VERDICT_CHECKS_SQL = f"""
-  SELECT key, value, topic, "partition", "offset", "timestamp", CAST(key AS VARCHAR) AS record_key,
+  SELECT key, value, topic, "partition", "offset", "timestamp",
+    CASE WHEN key IS NOT NULL THEN try(decode(key)) END AS record_key,
     CASE WHEN value IS NULL THEN 'null_value'
-      WHEN s IS NULL OR NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'malformed'
+      WHEN js IS NULL THEN 'malformed'
       WHEN {_SQL_COMMON_BAD} OR {_sql_bad('$.matched', "'BOOLEAN'")} THEN 'malformed'
-      WHEN coalesce(json_type(s, '$.rule'), 'NULL') = 'NULL' OR coalesce(json_type(s, '$.candidate'), 'NULL') = 'NULL'
-           OR coalesce(json_type(s, '$.matched'), 'NULL') = 'NULL' THEN 'missing_field'
+      WHEN coalesce(json_type(js, '$.rule'), 'NULL') = 'NULL' OR coalesce(json_type(js, '$.candidate'), 'NULL') = 'NULL'
+           OR coalesce(json_type(js, '$.matched'), 'NULL') = 'NULL' THEN 'missing_field'
       WHEN {_SQL_NULL_ELEMENTS} THEN 'null_element'
     END AS reason,
     {_SQL_FIELDS},
-    CAST(json_extract(s, '$.matched') AS BOOLEAN) AS matched
-  FROM (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS s FROM verdict_log)"""
+    CAST(json_extract(js, '$.matched') AS BOOLEAN) AS matched
+  FROM (SELECT *, CASE WHEN s IS NULL THEN NULL WHEN NOT json_valid(s) THEN NULL
+                        WHEN json_type(s) = 'OBJECT' THEN s END AS js
+        FROM (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS s FROM verdict_log))"""
 
 ACTION_CHECKS_SQL = f"""
-  SELECT key, value, topic, "partition", "offset", "timestamp", CAST(key AS VARCHAR) AS record_key,
+  SELECT key, value, topic, "partition", "offset", "timestamp",
+    CASE WHEN key IS NOT NULL THEN try(decode(key)) END AS record_key,
     CASE WHEN value IS NULL THEN 'null_value'
-      WHEN s IS NULL OR NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'malformed'
+      WHEN js IS NULL THEN 'malformed'
       WHEN {_SQL_COMMON_BAD} OR {_sql_bad('$.action', "'OBJECT'")} OR {_sql_bad('$.action.id', "'VARCHAR'")}
            OR {_sql_bad('$.actionResultStatus', "'VARCHAR'")} THEN 'malformed'
-      WHEN coalesce(json_type(s, '$.action'), 'NULL') = 'NULL' OR coalesce(json_type(s, '$.rule'), 'NULL') = 'NULL'
-           OR coalesce(json_type(s, '$.candidate'), 'NULL') = 'NULL'
-           OR coalesce(json_type(s, '$.actionResultStatus'), 'NULL') = 'NULL' THEN 'missing_field'
+      WHEN coalesce(json_type(js, '$.action'), 'NULL') = 'NULL' OR coalesce(json_type(js, '$.rule'), 'NULL') = 'NULL'
+           OR coalesce(json_type(js, '$.candidate'), 'NULL') = 'NULL'
+           OR coalesce(json_type(js, '$.actionResultStatus'), 'NULL') = 'NULL' THEN 'missing_field'
       WHEN {_SQL_NULL_ELEMENTS} THEN 'null_element'
-      WHEN json_extract_string(s, '$.actionResultStatus') NOT IN ('REJECT', 'RETRY', 'NOT_APPLICABLE', 'FALLBACK')
+      WHEN json_extract_string(js, '$.actionResultStatus') NOT IN ('REJECT', 'RETRY', 'NOT_APPLICABLE', 'FALLBACK')
            THEN 'unknown_status'
     END AS reason,
     {_SQL_FIELDS},
-    json_extract_string(s, '$.action.id') AS action_id,
-    json_extract_string(s, '$.actionResultStatus') AS status
-  FROM (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS s FROM action_log)"""
+    json_extract_string(js, '$.action.id') AS action_id,
+    json_extract_string(js, '$.actionResultStatus') AS status
+  FROM (SELECT *, CASE WHEN s IS NULL THEN NULL WHEN NOT json_valid(s) THEN NULL
+                        WHEN json_type(s) = 'OBJECT' THEN s END AS js
+        FROM (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS s FROM action_log))"""
 
 
 def with_checked_logs(query: str) -> str:
