@@ -47,9 +47,10 @@ def gather_prefixes(requests: DataFrame, request_key: list[str], key: str, lengt
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate (a global total, a horizon) to every row.
 
-    The single row is broadcast through an equi-join on a constant key; its size is fixed
-    at one row whatever the input size.
+    Each column becomes a scalar subquery: Spark computes the aggregate once (partial
+    aggregation first) and inlines the value, so no join and no shuffle of ``df``.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    out = df
+    for name in one_row.columns:
+        out = out.withColumn(name, one_row.select(name).scalar())
+    return out

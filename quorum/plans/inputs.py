@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_logs(spark: SparkSession, tables_dir: str) -> Logs:
-    """Read and decode both topics exported as Parquet under ``tables_dir``."""
+def load_logs(spark: SparkSession, tables_dir: str, until: datetime | None = None) -> Logs:
+    """Read and decode both topics exported as Parquet under ``tables_dir``.
+
+    With ``until``, only records with timestamp at most ``until`` are read; the predicate
+    is pushed into the Parquet scan.
+    """
     verdict_raw = read_log(spark, table_path(tables_dir, VERDICT_LOG))
     action_raw = read_log(spark, table_path(tables_dir, ACTION_LOG))
+    if until is not None:
+        cut = F.lit(until).cast("timestamp")
+        verdict_raw = verdict_raw.where(F.col("timestamp") <= cut)
+        action_raw = action_raw.where(F.col("timestamp") <= cut)
     verdicts, verdict_rejects = split_verdicts(verdict_raw)
     actions, action_rejects = split_action_results(action_raw)
     return Logs(verdict_raw, action_raw, verdicts, verdict_rejects, actions, action_rejects)
