@@ -117,16 +117,20 @@ _ACTION_FIELDS = (f"named_struct('candidate', {_typed_candidate('p.candidate')},
 
 
 def _envelope() -> list[Column]:
-    return [F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"),
-            F.col("key").cast("string").alias("record_key"), F.col("topic")]
+    return [F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"), F.col("record_key"),
+            F.col("topic")]
 
 
 def _split(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> tuple[DataFrame, DataFrame]:
     # Rows are routed with explode over a 0-or-1 element array instead of a filter: a
     # filter would be pushed below the parse and repeat it inside the predicate.
     spread = spread_small_input(raw)
-    checked = spread.select("key", "value", "topic", "partition", "offset", "timestamp",
+    decoded = spread.select("key", "value", "topic", "partition", "offset", "timestamp",
                             _decoded(spread, shape, reason_sql, fields_sql).alias("o"))
+    # Keep only what the outputs need: the raw value of rejected records, the key as text.
+    checked = decoded.select(F.when(F.col("o.reason").isNotNull(), F.col("value")).alias("value"),
+                             F.col("key").cast("string").alias("record_key"),
+                             "topic", "partition", "offset", "timestamp", "o")
     if not raw.isStreaming:
         # A job reads the decoded topic from several branches (valid rows, rejects, each
         # side of a scan); column pruning gives each branch its own subtree, so without
