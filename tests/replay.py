@@ -325,3 +325,170 @@ def coalesce_changelog(verdicts, interval_seconds=1):
         if key not in last or (seq, part) > (last[key][1], last[key][0]):
             last[key] = (part, seq, n, declared)
     return [(k[0], k[1], v[0], v[1], v[2], v[3], v[3] > 0 and v[2] == v[3]) for k, v in last.items()]
+
+
+def derived(verdicts, actions):
+    """Shared pieces for the transfer-level reports."""
+    rules = complete_rules(verdicts)
+    done = complete_actions(rules, actions)
+    return rules, done
+
+
+def completion_audit(verdicts, actions):
+    """(stage, transfer, partition, seq, other partition, other seq, have, need, passed)."""
+    out = []
+    for (tid, part, seq, _ts, n, declared, _m) in rule_changelog(verdicts):
+        out.append(("rules", tid, part, seq, None, None, n, declared, declared > 0 and n == declared))
+    rules = complete_rules(verdicts)
+    versions = action_versions(actions)
+    for (tid, part, seq, ts, _n, _d, _v, required) in rules:
+        prefix = [v[3][0] for v in asof_prefix(versions.get(tid, []), ts)]
+        have = sum(1 for x in required if x in set(prefix))
+        out.append(("actions", tid, part, seq, None, None, have, len(required),
+                    bool(prefix) and set(required) <= set(prefix)))
+    by_key = {(r[0], r[1], r[2]): r for r in rules}
+    for row in join_rules_within(rules, actions):
+        tid, apart, aseq, _ats, n, rpart, rseq, _rts, covered = row
+        if rseq is None:
+            out.append(("window", tid, apart, aseq, None, None, 0, 0, False))
+            continue
+        required = by_key[(tid, rpart, rseq)][7]
+        ids = {v[3][0] for v in versions[tid][:n]}
+        out.append(("window", tid, apart, aseq, rpart, rseq, sum(1 for x in required if x in ids), len(required),
+                    covered))
+    return out
+
+
+def missing_verdicts(verdicts):
+    rules = complete_rules(verdicts)
+    fired = {r[0] for r in rules}
+    out = []
+    for tid, rows in by_transfer(verdicts).items():
+        declared = [x["id"] for x in rows[-1]["candidate"]["rules"]]
+        seen = {r["rule"]["id"] for r in rows}
+        for rid in dict.fromkeys(declared):
+            if rid not in seen:
+                out.append((tid, rid, len(declared), tid in fired))
+    return out
+
+
+def missing_actions(verdicts, actions):
+    rules, done = derived(verdicts, actions)
+    completed = {d[0] for d in done}
+    last = {}
+    for r in rules:
+        if r[0] not in last or (r[2], r[1]) > (last[r[0]][2], last[r[0]][1]):
+            last[r[0]] = r
+    reported = defaultdict(set)
+    for a in actions:
+        reported[a["transfer_id"]].add(a["action_id"])
+    return [(tid, x, tid in completed) for tid, r in last.items() for x in dict.fromkeys(r[7])
+            if x not in reported[tid]]
+
+
+def pending_transfers(verdicts, actions):
+    rules, done = derived(verdicts, actions)
+    completed = {d[0] for d in done}
+    last = {}
+    for r in rules:
+        if r[0] not in last or (r[2], r[1]) > (last[r[0]][2], last[r[0]][1]):
+            last[r[0]] = r
+    per = by_transfer(actions)
+    out = []
+    for tid, r in last.items():
+        if tid in completed:
+            continue
+        acts = per.get(tid, [])
+        ids = {a["action_id"] for a in acts}
+        out.append((tid, r[2], r[3], len(set(r[7])), len(acts), bool(acts) and set(r[7]) <= ids,
+                    max((a["ts"] for a in acts), default=None)))
+    return out
+
+
+def overshoot_transfers(verdicts):
+    fired = {r[0] for r in complete_rules(verdicts)}
+    out = []
+    for tid, rows in by_transfer(verdicts).items():
+        declared = len(rows[-1]["candidate"]["rules"])
+        if len(rows) > declared:
+            out.append((tid, declared, len(rows), len({r["rule"]["id"] for r in rows}), tid in fired))
+    return out
+
+
+def early_gate_transfers(verdicts):
+    out = []
+    for (tid, part, seq, _ts, n, declared, entries, _req) in complete_rules(verdicts):
+        seen = {e[0] for e in entries}
+        missing = tuple(dict.fromkeys(d for d in declared if d not in seen))
+        if missing:
+            out.append((tid, part, seq, missing, n - len({d for d in declared if d in seen})))
+    return out
+
+
+def completion_latency(verdicts, actions):
+    rules, done = derived(verdicts, actions)
+    first_ts = {tid: min(r["ts"] for r in rows) for tid, rows in by_transfer(verdicts).items()}
+    rules_ts, done_ts = {}, {}
+    for r in sorted(rules, key=lambda r: (r[2], r[1])):
+        rules_ts.setdefault(r[0], r[3])
+    for d in sorted(done, key=lambda d: (d[2], d[1])):
+        done_ts.setdefault(d[0], d[3])
+    out = []
+    for tid, rts in rules_ts.items():
+        dts = done_ts.get(tid)
+        out.append((tid, first_ts[tid], rts, dts, (rts - first_ts[tid]).total_seconds(),
+                    (dts - first_ts[tid]).total_seconds() if dts else None))
+    return out
+
+
+def hourly_completions(verdicts, actions):
+    rules, done = derived(verdicts, actions)
+    per = defaultdict(lambda: [0, 0, set()])
+    for r in rules:
+        h = r[3].replace(minute=0, second=0, microsecond=0)
+        per[h][0] += 1
+        per[h][2].add(r[0])
+    for d in done:
+        h = d[3].replace(minute=0, second=0, microsecond=0)
+        per[h][1] += 1
+        per[h][2].add(d[0])
+    return [(h, a, b, len(c)) for h, (a, b, c) in per.items()]
+
+
+def scan_state(verdicts, actions):
+    out = []
+    for store, rows_of, ids in (("rules", by_transfer(verdicts), lambda r: r["rule"]["id"]),
+                                ("actions", by_transfer(actions), lambda r: r["action_id"])):
+        for tid, rows in rows_of.items():
+            out.append((store, tid, len(rows), rows[-1]["partition"], rows[-1]["offset"],
+                        max(r["ts"] for r in rows), tuple(ids(r) for r in rows)))
+    return out
+
+
+def lookup_state(lookups, verdicts, actions):
+    state = {(s[0], s[1]): s for s in scan_state(verdicts, actions)}
+    out = []
+    for q in lookups:
+        s = state.get((q["store"], q["transfer_id"]))
+        out.append((q["lookup_id"], q["transfer_id"], q["store"], q["requested_at"], s is not None,
+                    s[2] if s else None, s[4] if s else None, s[5] if s else None, s[6] if s else None))
+    return out
+
+
+def action_coverage_rates(verdicts, actions):
+    rules = complete_rules(verdicts)
+    versions = action_versions(actions)
+    first = {}
+    for r in sorted(rules, key=lambda r: (r[2], r[1])):
+        first.setdefault(r[0], r)
+    reported = defaultdict(set)
+    for a in actions:
+        reported[a["transfer_id"]].add(a["action_id"])
+    per = defaultdict(lambda: [0, 0, 0])
+    for tid, r in first.items():
+        at_gate = {v[3][0] for v in asof_prefix(versions.get(tid, []), r[3])}
+        for x in dict.fromkeys(r[7]):
+            per[x][0] += 1
+            per[x][1] += x in reported[tid]
+            per[x][2] += x in at_gate
+    return [(x, a, b, c, b / a) for x, (a, b, c) in per.items()]

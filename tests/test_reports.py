@@ -23,7 +23,8 @@ def case(request, spark):
     a_raw = raw_records(os.path.join(folder, "action_log.parquet"))
     verdicts, _ = replay.load(v_raw, "verdict")
     actions, _ = replay.load(a_raw, "action")
-    return {"raw": v_raw + a_raw, "verdicts": verdicts, "actions": actions, "logs": load_logs(spark, folder)}
+    return {"raw": v_raw + a_raw, "verdicts": verdicts, "actions": actions, "logs": load_logs(spark, folder),
+            "folder": folder}
 
 
 def same(df, want):
@@ -135,3 +136,59 @@ def test_hot_keys_are_ranked_counts(case):
 def test_coalesce_changelog(case, interval):
     same(coalesce_changelog(case["logs"].verdicts, interval_seconds=interval),
          replay.coalesce_changelog(case["verdicts"], interval))
+
+
+def test_completion_audit(case):
+    same(T.completion_audit(case["logs"]), replay.completion_audit(case["verdicts"], case["actions"]))
+
+
+def test_missing_verdicts(case):
+    same(T.missing_verdicts(case["logs"]), replay.missing_verdicts(case["verdicts"]))
+
+
+def test_missing_actions(case):
+    same(T.missing_actions(case["logs"]), replay.missing_actions(case["verdicts"], case["actions"]))
+
+
+def test_pending_transfers(case):
+    same(T.pending_transfers(case["logs"]), replay.pending_transfers(case["verdicts"], case["actions"]))
+
+
+def test_overshoot_and_early_gate(case):
+    same(R.overshoot_transfers(case["logs"]), replay.overshoot_transfers(case["verdicts"]))
+    same(R.early_gate_transfers(case["logs"]), replay.early_gate_transfers(case["verdicts"]))
+
+
+def test_completion_latency(case):
+    same(T.completion_latency(case["logs"]), replay.completion_latency(case["verdicts"], case["actions"]))
+
+
+def test_hourly_completions(case):
+    same(T.hourly_completions(case["logs"]), replay.hourly_completions(case["verdicts"], case["actions"]))
+
+
+def test_action_coverage_rates(case):
+    got = [tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+           for r in rows_of(T.action_coverage_rates(case["logs"]))]
+    want = [tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+            for r in replay.action_coverage_rates(case["verdicts"], case["actions"])]
+    assert Counter(got) == Counter(want)
+
+
+def test_scan_and_lookup_state(case, spark):
+    from quorum.plans import state
+    same(state.scan_state(case["logs"]), replay.scan_state(case["verdicts"], case["actions"]))
+    folder = case["folder"]
+    lookups = spark.read.parquet(os.path.join(folder, "state_lookups.parquet"))
+    want = replay.lookup_state(raw_records_plain(os.path.join(folder, "state_lookups.parquet")),
+                               case["verdicts"], case["actions"])
+    same(state.lookup_state(case["logs"], lookups), want)
+
+
+def raw_records_plain(path):
+    from tests.helpers import _naive
+    import pyarrow.parquet as pq
+    rows = pq.read_table(path).to_pylist()
+    for r in rows:
+        r["requested_at"] = _naive(r["requested_at"])
+    return rows
