@@ -492,3 +492,35 @@ def action_coverage_rates(verdicts, actions):
             per[x][1] += x in reported[tid]
             per[x][2] += x in at_gate
     return [(x, a, b, c, b / a) for x, (a, b, c) in per.items()]
+
+
+def collect_action_results(actions):
+    out = []
+    for tid, rows in by_transfer(actions).items():
+        entries = tuple((r["action_id"], r["rule"]["id"], r["status"]) for r in rows)
+        last = rows[-1]
+        out.append((tid, len(rows), entries, tuple(e[0] for e in entries),
+                    tuple(x["id"] for x in last["candidate"]["rules"]), last["partition"], last["offset"],
+                    max(r["ts"] for r in rows)))
+    return out
+
+
+def _cand(c):
+    return (c["transferId"], tuple((r["id"], tuple((a["id"],) for a in r["actions"])) for r in c["rules"]))
+
+
+def latest_candidate(verdicts, actions):
+    out = []
+    for source, rows_of in (("verdicts", by_transfer(verdicts)), ("actions", by_transfer(actions))):
+        for tid, rows in rows_of.items():
+            last = rows[-1]
+            out.append((source, tid, last["partition"], last["offset"], _cand(last["candidate"])))
+    return out
+
+
+def stuck_transfers(verdicts, actions, as_of, idle_hours=6):
+    out = []
+    for (tid, stage, _v, _d, _r, _f, _c, _first, last) in transfer_status(verdicts, actions):
+        if stage != "complete" and last < as_of - timedelta(hours=idle_hours):
+            out.append((tid, stage, last, int((as_of - last).total_seconds() // 1)))
+    return out

@@ -192,3 +192,61 @@ def raw_records_plain(path):
     for r in rows:
         r["requested_at"] = _naive(r["requested_at"])
     return rows
+
+
+def test_collect_action_results(case):
+    same(A.collect_action_results(case["logs"].actions), replay.collect_action_results(case["actions"]))
+
+
+def test_latest_candidate(case):
+    same(R.latest_candidate(case["logs"]), replay.latest_candidate(case["verdicts"], case["actions"]))
+
+
+def test_stuck_transfers(case):
+    as_of = max(r["timestamp"] for r in case["raw"])
+    same(T.stuck_transfers(case["logs"]), replay.stuck_transfers(case["verdicts"], case["actions"], as_of))
+
+
+def test_transfer_status_as_of(case, spark):
+    cut = T.DEFAULT_AS_OF.replace(tzinfo=None)
+    verdicts = [r for r in case["verdicts"] if r["ts"] <= cut]
+    actions = [r for r in case["actions"] if r["ts"] <= cut]
+    want = [row + (cut,) for row in replay.transfer_status(verdicts, actions)]
+    same(T.transfer_status_as_of(load_logs(spark, case["folder"], until=T.DEFAULT_AS_OF)), want)
+
+
+def test_approximate_reports_within_bounds(case):
+    records = case["verdicts"] + case["actions"]
+    per_hour = defaultdict(list)
+    for r in records:
+        per_hour[r["ts"].replace(minute=0, second=0, microsecond=0)].append(r["transfer_id"])
+    got = {r[0]: r for r in rows_of(R.distinct_transfers_hourly(case["logs"]))}
+    assert set(got) == set(per_hour)
+    for hour, ids in per_hour.items():
+        assert got[hour][1] == len(ids)
+        assert abs(got[hour][2] - len(set(ids))) <= 0.05 * len(set(ids))
+    counts, n = Counter(r["transfer_id"] for r in records), len(records)
+    heavy = {r[0]: r for r in rows_of(R.heavy_hitter_transfers(case["logs"]))}
+    assert {t for t, c in counts.items() if c >= 0.01 * n} <= set(heavy)
+    assert all(counts[t] >= 0.009 * n and abs(r[1] - counts[t]) <= 0.001 * n for t, r in heavy.items())
+
+
+def test_latency_quantiles_within_rank_bounds(case):
+    lat = replay.completion_latency(case["verdicts"], case["actions"])
+    by_day = defaultdict(list)
+    for (_t, _f, rts, _d, rs, ds) in lat:
+        by_day[rts.date()].append((rs, ds))
+    got = {r[0]: r for r in rows_of(T.completion_latency_quantiles(case["logs"]))}
+    assert set(got) == set(by_day)
+    for day, vals in by_day.items():
+        row = got[day]
+        rules_s = sorted(v[0] for v in vals)
+        done_s = sorted(v[1] for v in vals if v[1] is not None)
+        assert row[1] == len(rules_s) and row[2] == len(done_s)
+        for data, qs in ((rules_s, row[3:6]), (done_s, row[6:9])):
+            if not data:
+                assert qs == (None, None, None)
+                continue
+            for q, v in zip((0.5, 0.9, 0.99), qs):
+                rank = sum(1 for x in data if x <= v)
+                assert abs(rank - q * len(data)) <= 0.01 * len(data) + 1
