@@ -26,8 +26,9 @@ from quorum.plans.inputs import action_rows, load_logs
 from quorum.plans.rules import COMPLETE_RULES_CTE, OFFSET_CHUNK, complete_rules
 from quorum.sources.decode import compose_checked_sql
 
-# Width of the event-time chunks used by the as-of scan.
-TIME_CHUNK_SECONDS = 3600
+# Width of the event-time chunks used by the as-of scan: small enough that a transfer
+# holding a third of a week-long log still spreads over ten thousand chunks.
+TIME_CHUNK_SECONDS = 60
 # The reference window of the interval join: two hours either way, both ends included.
 WITHIN_SECONDS = 2 * 3600
 

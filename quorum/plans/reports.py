@@ -399,7 +399,7 @@ def unrequired_action_results_from_tables(spark: SparkSession, tables_dir: str)
     return unrequired_action_results(load_logs(spark, tables_dir))
 
 
-def transfer_timeline(logs: Logs, chunk_seconds: int = 3600) -> DataFrame:
+def transfer_timeline(logs: Logs, chunk_seconds: int = 60) -> DataFrame:
     """Each transfer's verdicts and action results merged into one numbered timeline by
     event time (action results first on equal times, then offset, then partition)."""
     v = logs.verdicts.select(F.lit("verdict").alias("side"), F.lit(1).alias("_rank"), "partition", "offset",
