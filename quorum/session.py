@@ -37,16 +37,16 @@ def build_session(master: str = "local[*]", app_name: str = "quorum",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when it is
-    unset (a local run) do we set it to a fresh folder of our own.
+    On a cluster this setting names storage every executor can reach. Only when neither
+    it nor a checkpoint folder of the context is set (a local run) do we pick a fresh
+    local folder and register it with ``SparkContext.setCheckpointDir`` (the setting
+    itself cannot change once the context runs).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="quorum-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
