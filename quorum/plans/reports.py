@@ -43,7 +43,7 @@ def quarantine_rejects_from_tables(spark: SparkSession, tables_dir: str) -> Data
     """Every invalid record of both topics with its reason, written to its own table."""
     logs = load_logs(spark, tables_dir)
     path = f"{fresh_work_dir(spark, 'quarantine')}/rejects"
-    logs.verdict_rejects.unionByName(logs.action_rejects).write.mode("overwrite").parquet(path)
+    logs.verdict_rejects.unionByName(logs.action_rejects).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -143,7 +143,7 @@ def dedupe_redeliveries(logs: Logs) -> DataFrame:
 def dedupe_redeliveries_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated logs, written per topic and read back."""
     path = f"{fresh_work_dir(spark, 'dedupe')}/logs"
-    dedupe_redeliveries(load_logs(spark, tables_dir)).write.partitionBy("topic").mode("overwrite").parquet(path)
+    dedupe_redeliveries(load_logs(spark, tables_dir)).write.partitionBy("topic").parquet(path)
     return spark.read.parquet(path).select("key", "value", "topic", "partition", "offset", "timestamp",
                                            "timestampType")
 

@@ -59,9 +59,11 @@ def keyed_json_records(df: DataFrame, key: Column, payload: Column, topic: str,
                     F.lit(topic).alias("topic"), *(extra or [])))
 
 
-def write_json_log(records: DataFrame, path: str, fmt: str = "json", mode: str = "overwrite",
+def write_json_log(records: DataFrame, path: str, fmt: str = "json", mode: str = "errorifexists",
                    **options) -> None:
-    """Write keyed records (``key``, ``value``, ...) to files or, with ``fmt="kafka"``, a topic."""
+    """Write keyed records (``key``, ``value``, ...) to files or, with ``fmt="kafka"``, a topic.
+
+    By default an existing folder is an error: nothing the caller already has is replaced."""
     if fmt == "kafka":
         records.select("key", "value").write.format("kafka").options(**options).save()
         return
