@@ -16,3 +16,11 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
+
+
+@pytest.fixture(scope="module", autouse=True)
+def release_cached_data(request):
+    """Drop data the jobs of one test module persisted, so modules do not accumulate it."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
