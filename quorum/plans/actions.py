@@ -29,7 +29,7 @@ from quorum.sources.decode import compose_checked_sql
 # Width of the event-time chunks used by the as-of scan: small enough that a transfer
 # holding a third of a week-long log still spreads over ten thousand chunks.
 TIME_CHUNK_SECONDS = 60
-# The reference window of the interval join: two hours either way, both ends included.
+# Window of the interval join: two hours either way, both ends included.
 WITHIN_SECONDS = 2 * 3600
 
 RULE_KEY = ["transfer_id", "rule_partition", "rule_seq"]
@@ -163,6 +163,11 @@ class ActionStage:
         self.rules = with_required_positions(rule_aggregates(complete_rules_rows), self.firsts).persist(
             StorageLevel.MEMORY_AND_DISK)
 
+    def release(self) -> None:
+        """Drop the persisted intermediates once every output of the job is written."""
+        self.versions.unpersist()
+        self.rules.unpersist()
+
     def judged(self) -> DataFrame:
         """Rule aggregates with their as-of prefix, coverage and covered-entry count."""
         judged = asof_prefixes(self.rules, self.versions, self.chunk_seconds)

@@ -6,7 +6,6 @@ All payloads below are made up for the test; several are deliberately corrupt.
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from quorum.sources import split_action_results, split_verdicts
 from quorum.sources.decode import decode_verdicts
