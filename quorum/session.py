@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans shuffles at run time and splits skewed
 # join partitions; the RocksDB provider keeps streaming state off the JVM heap.
@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def write_and_reread(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to the shared work folder and return it as read from there.
+
+    Later steps then neither repeat its work nor depend on blocks held by one executor.
+    """
+    path = f"{fresh_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
