@@ -8,9 +8,9 @@ missed, and no pair list over a whole group is built:
    ``d`` shingles. The hash range is cut into more than ``d`` parts, so linked sets agree on a whole
    part, and the digest of a part is the key they meet on. Sets with many empty parts also use
    the shingles of the classical prefix filter as keys.
-3. All sets that share a key are compared with the key's smallest set. Only sets that fail this are
-   compared with the others of their key, and only where bit counts of hashed bitmaps and the two
-   sizes leave room for enough overlap.
+3. Sets that share a key are compared with the key's smallest set, unless both already link with the same
+   third set. Only sets that fail this are compared with the others of their key, and only where bit
+   counts of hashed bitmaps and the two sizes leave room for enough overlap.
 4. Every pair left is decided by intersecting the sorted shingle arrays.
 
 Shingles are compared as 64-bit hashes.
@@ -205,6 +205,13 @@ def _linked(pairs: DataFrame, held: DataFrame, width: int, similarity: int) -> D
             .mapInArrow(compare, f"low long, high long, a_id {id_type}, b_id {id_type}"))
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (``low``, ``high``) that are not yet joined by a common link partner."""
+    low, high = (roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in ("low", "high"))
+    return (pairs.join(high, "high", "left").join(low, "low", "left")
+            .where("coalesce(high_root, high) != coalesce(low_root, low)").drop("high_root", "low_root"))
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               width: int = 5, similarity: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``similarity`` percent or more.
@@ -248,11 +255,13 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     hubs = shared.groupBy("key").agg(F.min("node").alias("low"), F.count("*").alias("members"))
     to_hub = shared.join(hubs, "key").where("node > low").select("key", "low", F.col("node").alias("high"), "members")
     pairs = write_and_reread(to_hub.select("low", "high").distinct(), "hub-pairs")
-    links = write_and_reread(_linked(pairs, held, width, similarity), "links")
+    first = write_and_reread(_linked(pairs.groupBy("high").agg(F.min("low").alias("low")), held, width, similarity), "links")
+    roots = first.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    links = write_and_reread(first.unionByName(_linked(_apart(pairs, roots), held, width, similarity)), "links")
 
     # Sets that do not link with the smallest set of a key may still link with its other sets.
     marks = held.select("node", "size", *BITS)
-    alone = (to_hub.where("members > 2").join(links, ["low", "high"], "left_anti")
+    alone = (_apart(to_hub.where("members > 2"), roots).join(links, ["low", "high"], "left_anti")
              .select("key", F.col("high").alias("node")).join(marks, "node"))
     others = (shared.join(hubs.where("members > 2"), "key").where("node > low").select("key", "node")
               .join(alone.select("key").distinct(), "key", "left_semi").join(marks, "node"))
@@ -260,7 +269,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                                   & _room_for_overlap(similarity))
             .select(F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high")).distinct()
             .join(pairs, ["low", "high"], "left_anti"))
-    links = links.unionByName(_linked(write_and_reread(rest, "other-pairs"), held, width, similarity))
+    links = links.unionByName(_linked(write_and_reread(_apart(rest, roots), "other-pairs"), held, width, similarity))
 
     components = connected_components(links.select("a_id", "b_id"))
     found = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select("node", "check", F.coalesce("component", "first_id").alias("component_id"))
