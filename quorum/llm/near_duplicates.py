@@ -29,10 +29,12 @@ from quorum.llm.components import connected_components
 from quorum.llm.hashing import mix, shingle_sets, text_slices
 from quorum.session import write_and_reread
 
-BITS = [f"b{k}" for k in range(8)]
+BITS = [f"b{k}" for k in range(16)]
 BAND_RATIO = 1.3
 KEYS_PER_BUCKET = 250_000
 FLUSH_KEYS = 1_000_000
+#: Sets of a key that a set is tried with before it is compared with all of them.
+PIVOTS = 6
 
 
 def set_digests(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,9 +48,9 @@ def set_digests(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def bitmaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A bitmap of 512 bits of each set, as 8 columns: each shingle sets the bit of its hash."""
-    seen = np.zeros((len(offsets) - 1, 512), dtype=bool)
-    seen[np.repeat(np.arange(len(seen)), np.diff(offsets)), (mix(values, 23) >> np.uint64(55)).astype(np.int64)] = True
+    """A bitmap of 1,024 bits of each set, as 16 columns: each shingle sets the bit of its hash."""
+    seen = np.zeros((len(offsets) - 1, 1024), dtype=bool)
+    seen[np.repeat(np.arange(len(seen)), np.diff(offsets)), (mix(values, 23) >> np.uint64(54)).astype(np.int64)] = True
     return np.packbits(seen, axis=1).view(np.int64)
 
 
@@ -173,12 +175,13 @@ def _shared_keys(docs: DataFrame, width: int, similarity: int, buckets: int) ->
 
 
 def _room_for_overlap(similarity: int) -> Column:
-    """Whether sizes and bitmaps of the sides ``a`` and ``b`` allow the overlap that a link needs."""
-    def most(x: str, y: str) -> str:
-        missing = " + ".join(f"bit_count({x}.{b} & ~{y}.{b})" for b in BITS)
-        return f"{x}.size - ({missing})"
+    """Whether sizes and bitmaps of the sides ``a`` and ``b`` allow the overlap that a link needs.
+
+    A bit that only one side has set stands for a shingle at least that the other side lacks.
+    """
+    only_a = " + ".join(f"bit_count(a.{b} & ~b.{b})" for b in BITS)
     return F.expr(f"""100 * least(a.size, b.size) >= {similarity} * greatest(a.size, b.size)
-        AND {100 + similarity} * least({most('a', 'b')}, {most('b', 'a')}) >= {similarity} * (a.size + b.size)""")
+        AND {100 + similarity} * (least(a.size, b.size - b.ones + a.ones) - ({only_a})) >= {similarity} * (a.size + b.size)""")
 
 
 def _linked(pairs: DataFrame, held: DataFrame, width: int, similarity: int) -> DataFrame:
@@ -238,10 +241,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
             for part in text_slices(batch, "text"):
                 values, offsets = shingle_sets(part.column("text"), width)
                 bits = bitmaps(values, offsets)
+                ones = np.bitwise_count(bits.view(np.uint64)).sum(axis=1, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(set_digests(values, offsets)[0]), part.column("id"), pa.array(np.diff(offsets)),
-                     part.column("text"), *(pa.array(bits[:, k].copy()) for k in range(8))],
-                    ["node", "id", "size", "text", *BITS])
+                     part.column("text"), pa.array(ones), *(pa.array(bits[:, k].copy()) for k in range(len(BITS)))],
+                    ["node", "id", "size", "text", "ones", *BITS])
 
     sets = write_and_reread(docs.mapInArrow(describe, f"id {id_type}, size long, node long, check long"), "shingle-sets")
     total = sets.agg(F.sum("size")).first()[0] or 0
@@ -250,7 +254,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     classes = sets.where("size > 0").groupBy("node", "check").agg(F.min("id").alias("first_id"))
     wanted = classes.join(shared.select("node").distinct(), "node").select(F.col("first_id").alias("id")).distinct()
     held = write_and_reread(docs.join(wanted, "id").mapInArrow(
-        describe_held, f"node long, id {id_type}, size long, text string, {', '.join(f'{b} long' for b in BITS)}"), "held-texts")
+        describe_held, f"node long, id {id_type}, size long, text string, ones long, {', '.join(f'{b} long' for b in BITS)}"), "held-texts")
 
     hubs = shared.groupBy("key").agg(F.min("node").alias("low"), F.count("*").alias("members"))
     to_hub = shared.join(hubs, "key").where("node > low").select("key", "low", F.col("node").alias("high"), "members")
@@ -259,17 +263,28 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     roots = first.select(F.col("high").alias("node"), F.col("low").alias("root"))
     links = write_and_reread(first.unionByName(_linked(_apart(pairs, roots), held, width, similarity)), "links")
 
-    # Sets that do not link with the smallest set of a key may still link with its other sets.
-    marks = held.select("node", "size", *BITS)
-    alone = (_apart(to_hub.where("members > 2"), roots).join(links, ["low", "high"], "left_anti")
-             .select("key", F.col("high").alias("node")).join(marks, "node"))
-    others = (shared.join(hubs.where("members > 2"), "key").where("node > low").select("key", "node")
-              .join(alone.select("key").distinct(), "key", "left_semi").join(marks, "node"))
+    # Sets that do not link with the smallest set of a key may still link with its other sets. A few sets
+    # of the key, drawn by hash, are tried first; most sets of a large group find a partner there.
+    unsettled = write_and_reread(_apart(to_hub.where("members > 2"), roots).join(links, ["low", "high"], "left_anti"), "unsettled")
+    members = shared.join(unsettled.select("key").distinct(), "key", "left_semi")
+    drawn = members.groupBy("key").agg(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS))).alias("pivots"))
+    tries = (unsettled.select("key", F.col("high").alias("node")).join(drawn, "key").select("node", F.explode("pivots").alias("pivot"))
+             .where("node != pivot").distinct()
+             .select("node", "pivot", F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high")))
+    tries = write_and_reread(_apart(tries, roots), "tries")
+    found = write_and_reread(_linked(tries.select("low", "high").distinct(), held, width, similarity), "links")
+    settled = (tries.join(found, ["low", "high"]).join(roots.select(F.col("node").alias("pivot"), "root"), "pivot", "left")
+               .groupBy("node").agg(F.min(F.coalesce("root", "pivot")).alias("root")))
+    roots = write_and_reread(roots.join(settled, "node", "left_anti").unionByName(settled), "roots")
+
+    marks = held.select("node", "size", "ones", *BITS)
+    alone = _apart(unsettled, roots).select("key", F.col("high").alias("node")).join(marks, "node")
+    others = members.join(alone.select("key").distinct(), "key", "left_semi").join(marks, "node")
     rest = (alone.alias("a").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node"))
                                   & _room_for_overlap(similarity))
-            .select(F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high")).distinct()
-            .join(pairs, ["low", "high"], "left_anti"))
-    links = links.unionByName(_linked(write_and_reread(_apart(rest, roots), "other-pairs"), held, width, similarity))
+            .select(F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high")).distinct())
+    rest = write_and_reread(_apart(rest.join(pairs, ["low", "high"], "left_anti"), roots), "other-pairs")
+    links = links.unionByName(found).unionByName(_linked(rest, held, width, similarity))
 
     components = connected_components(links.select("a_id", "b_id"))
     found = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select("node", "check", F.coalesce("component", "first_id").alias("component_id"))
