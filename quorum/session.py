@@ -40,6 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "quorum",
     return spark
 
 
+def use_keyed_state(spark: SparkSession) -> None:
+    """Choose the state store that stateful stream processors need; call before starting one."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -50,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quorum-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()

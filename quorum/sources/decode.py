@@ -29,10 +29,11 @@ from quorum.schemas import ACTION_STATUSES, UNDEFINED
 # that receives the text of a record the parser rejects.
 _RULE_RAW = "struct<id:variant,actions:array<struct<id:variant>>>"
 _CANDIDATE_RAW = f"struct<transferId:variant,rules:array<{_RULE_RAW}>>"
-VERDICT_PARSE = f"struct<rule:{_RULE_RAW},candidate:{_CANDIDATE_RAW},matched:boolean,_corrupt:string>"
+VERDICT_PARSE = f"struct<rule:{_RULE_RAW},candidate:{_CANDIDATE_RAW},matched:boolean>"
 ACTION_PARSE = (f"struct<action:struct<id:variant>,rule:{_RULE_RAW},candidate:{_CANDIDATE_RAW},"
-                "actionResultStatus:variant,_corrupt:string>")
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+                "actionResultStatus:variant>")
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                  "allowNonNumericNumbers": "false"}
 
 
 def _bad(x: str) -> str:
@@ -80,7 +81,9 @@ def _decoded(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> Co
     """
     options = ", ".join(f"'{k}', '{v}'" for k, v in _PARSE_OPTIONS.items())
     return F.expr(f"""
-        transform(array(from_json(cast(value AS string), '{shape}', map({options}))),
+        transform(transform(array(from_json(concat('{{"v":[', cast(value AS string), ',{{}}]}}'),
+                                            'struct<v:array<{shape}>,_corrupt:string>', map({options}))),
+                            w -> CASE WHEN w._corrupt IS NULL AND size(w.v) = 2 THEN w.v[0] END),
           p -> transform(array({reason_sql}), reason ->
             named_struct('reason', reason, 'd', CASE WHEN reason IS NULL THEN {fields_sql} END))[0])[0]""")
 
@@ -88,7 +91,7 @@ def _decoded(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> Co
 def _verdict_reason_sql() -> str:
     return f"""CASE
         WHEN value IS NULL THEN 'null_value'
-        WHEN NOT is_valid_utf8(cast(value AS string)) OR p IS NULL OR p._corrupt IS NOT NULL
+        WHEN NOT is_valid_utf8(cast(value AS string)) OR p IS NULL
              OR {_rule_bad('p.rule', 'ra')} OR {_candidate_bad('p.candidate')} THEN 'malformed'
         WHEN p.rule IS NULL OR p.candidate IS NULL OR p.matched IS NULL THEN 'missing_field'
         WHEN {_rule_null_element('p.rule', 'ra')} OR {_candidate_null_element('p.candidate')} THEN 'null_element'
@@ -99,7 +102,7 @@ def _action_reason_sql() -> str:
     statuses = ", ".join(f"'{s}'" for s in ACTION_STATUSES)
     return f"""CASE
         WHEN value IS NULL THEN 'null_value'
-        WHEN NOT is_valid_utf8(cast(value AS string)) OR p IS NULL OR p._corrupt IS NOT NULL
+        WHEN NOT is_valid_utf8(cast(value AS string)) OR p IS NULL
              OR {_bad('p.action.id')} OR {_bad('p.actionResultStatus')}
              OR {_rule_bad('p.rule', 'ra')} OR {_candidate_bad('p.candidate')} THEN 'malformed'
         WHEN p.action IS NULL OR p.rule IS NULL OR p.candidate IS NULL
@@ -124,9 +127,8 @@ def _envelope() -> list[Column]:
 def _split(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> tuple[DataFrame, DataFrame]:
     # Rows are routed with explode over a 0-or-1 element array instead of a filter: a
     # filter would be pushed below the parse and repeat it inside the predicate.
-    spread = spread_small_input(raw)
-    decoded = spread.select("key", "value", "topic", "partition", "offset", "timestamp",
-                            _decoded(spread, shape, reason_sql, fields_sql).alias("o"))
+    decoded = raw.select("key", "value", "topic", "partition", "offset", "timestamp",
+                         _decoded(raw, shape, reason_sql, fields_sql).alias("o"))
     # Keep only what the outputs need: the raw value of rejected records, the key as text.
     checked = decoded.select(F.when(F.col("o.reason").isNotNull(), F.col("value")).alias("value"),
                              F.col("key").cast("string").alias("record_key"),
@@ -143,20 +145,6 @@ def _split(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> tupl
     return valid, rejects.select("topic", "partition", "offset", "value", F.col("o.reason").alias("reason"))
 
 
-def spread_small_input(raw: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than there are cores.
-
-    Large inputs already arrive in many splits and are left alone (no extra shuffle);
-    a small export stored as one row group would otherwise parse on a single core.
-    """
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
-
-
 def split_verdicts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a verdict log into (decoded verdicts, rejects)."""
     valid, rejects = _split(raw, VERDICT_PARSE, _verdict_reason_sql(), _VERDICT_FIELDS)

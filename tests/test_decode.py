@@ -12,6 +12,9 @@ from quorum.sources.decode import decode_verdicts
 
 CAND = '{"transferId":"t1","rules":[{"id":"r1","actions":[{"id":"a1"},{"id":null}]}]}'
 
+# What may follow a whole object; none of it leaves the record valid.
+TRAILING = [b" xyz", b"{}", b"}", b",{}", b"]", b"]}"]
+
 VERDICTS = [
     (b'{"rule":{"id":"r1","actions":[{"id":"a1"}]},"candidate":' + CAND.encode() + b',"matched":true}', None),
     (b'{"rule":{},"candidate":{},"matched":true}', None),
@@ -28,6 +31,12 @@ VERDICTS = [
     (b'{"rule":{"id":"r1","actions":[null]},"candidate":{},"matched":true}', "null_element"),
     (b'{"rule":{"id":"r1"},"candidate":{"rules":[null]},"matched":true}', "null_element"),
     (b'{"rule":{"id":5,"actions":[null]},"candidate":{},"matched":true}', "malformed"),
+    (b'[{"rule":{},"candidate":{},"matched":true}]', "malformed"),
+    (b'{"rule":{},"candidate":{},"matched":true,"x":NaN}', "malformed"),
+    (b"{'rule':{},'candidate':{},'matched':true}", "malformed"),
+    (b"null", "malformed"),
+    (b"", "malformed"),
+    *((b'{"rule":{},"candidate":{},"matched":true}' + after, "malformed") for after in TRAILING),
 ]
 
 ACTIONS = [
@@ -38,6 +47,7 @@ ACTIONS = [
     (b'{"action":{"id":"a1"},"rule":{"id":"r1"},"candidate":{}}', "missing_field"),
     (b'{"action":{"id":"a1"},"rule":{"id":"r1"},"candidate":{},"actionResultStatus":3}', "malformed"),
     (b'{"action":null,"rule":{"id":"r1"},"candidate":{},"actionResultStatus":"REJECT"}', "missing_field"),
+    *((b'{"action":{},"rule":{},"candidate":{},"actionResultStatus":"RETRY"}' + after, "malformed") for after in TRAILING),
 ]
 
 
