@@ -27,17 +27,6 @@ def action_ids(actions: Column) -> Column:
     return F.transform(actions, lambda a: a["id"])
 
 
-def verdict_entry(rule: Column, matched: Column) -> Column:
-    """One verdict as it sits inside a rule aggregate: (rule id, matched, action ids)."""
-    return F.struct(rule["id"].alias("rule_id"), matched.alias("matched"),
-                    action_ids(rule["actions"]).alias("action_ids"))
-
-
-def action_entry(action_id: Column, rule: Column, status: Column) -> Column:
-    """One action result inside an action aggregate: (action id, owning rule id, status)."""
-    return F.struct(action_id.alias("action_id"), rule["id"].alias("rule_id"), status.alias("status"))
-
-
 def required_actions(verdicts: Column) -> Column:
     """Action ids of the matched verdicts' own rules, concatenated in order, repeats kept."""
     return F.flatten(F.transform(F.filter(verdicts, lambda v: v["matched"]), lambda v: v["action_ids"]))

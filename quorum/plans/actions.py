@@ -15,15 +15,15 @@ over the union of both sides ordered by (time, side).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quorum.functions import arrival_order, covered_at, covered_count_at
+from quorum.functions import arrival_order, covered_at, covered_count_at, reported_actions
 from quorum.operators import band_join, gather_prefixes, offset_chunk, ordered_list, running_scan, time_chunk
 from quorum.plans.inputs import action_rows, load_logs
 from quorum.plans.rules import COMPLETE_RULES_CTE, OFFSET_CHUNK, complete_rules
+from quorum.session import keep
 from quorum.sources.decode import compose_checked_sql
 
 # Width of the event-time chunks used by the as-of scan: small enough that a transfer
@@ -83,7 +83,7 @@ def collect_action_results(actions: DataFrame) -> DataFrame:
         F.max(order).alias("_last"),
         F.max("ts").alias("ts"))
     return agg.select("transfer_id", "result_count", "action_results",
-                      F.transform("action_results", lambda r: r["action_id"]).alias("reported_action_ids"),
+                      reported_actions(F.col("action_results")).alias("reported_action_ids"),
                       "declared_rule_ids", F.col("_last.partition").alias("last_partition"),
                       F.col("_last.offset").alias("last_seq"), "ts")
 
@@ -157,16 +157,9 @@ class ActionStage:
     def __init__(self, complete_rules_rows: DataFrame, actions: DataFrame, chunk_width: int = OFFSET_CHUNK,
                  chunk_seconds: int = TIME_CHUNK_SECONDS, with_distinct: bool = False):
         self.chunk_seconds = chunk_seconds
-        self.versions = action_versions(actions, chunk_width, with_distinct=with_distinct).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        self.versions = keep(action_versions(actions, chunk_width, with_distinct=with_distinct))
         self.firsts = first_positions(self.versions)
-        self.rules = with_required_positions(rule_aggregates(complete_rules_rows), self.firsts).persist(
-            StorageLevel.MEMORY_AND_DISK)
-
-    def release(self) -> None:
-        """Drop the persisted intermediates once every output of the job is written."""
-        self.versions.unpersist()
-        self.rules.unpersist()
+        self.rules = keep(with_required_positions(rule_aggregates(complete_rules_rows), self.firsts))
 
     def judged(self) -> DataFrame:
         """Rule aggregates with their as-of prefix, coverage and covered-entry count."""
@@ -197,6 +190,29 @@ class ActionStage:
             .otherwise(F.lit(0).cast("bigint")).alias("have"),
             F.when(paired, F.col("need")).otherwise(F.lit(0).cast("bigint")).alias("need"))
 
+    def covering_versions(self, within_seconds: int = WITHIN_SECONDS) -> DataFrame:
+        """``transfer_id`` and ``pos`` of the action versions that cover a rule aggregate within the window.
+
+        Greatest timestamps never decrease along a transfer's versions, so a rule aggregate accepts one
+        unbroken run of them: from its window's start, or the version that first covers it if that is
+        later, to its window's end. One running maximum of these ends finds every version inside a
+        run, without pairing versions with rule aggregates.
+        """
+        window = F.expr(f"INTERVAL {within_seconds} SECONDS")
+        reached = self.rules.where(F.forall("req_first_pos", lambda f: f.isNotNull())).select(
+            "transfer_id", F.coalesce(F.array_max("req_first_pos"), F.lit(0)).cast("bigint").alias("_cov"),
+            (F.col("rule_ts") - window).alias("_from"), (F.col("rule_ts") + window).alias("_until"))
+        at = self.versions.select("transfer_id", F.col("result_count").alias("_cov"), F.col("ts_max").alias("_cov_ts"))
+        opened = reached.join(at, ["transfer_id", "_cov"], "left").select(
+            "transfer_id", F.greatest(F.struct(F.col("_from").alias("t"), F.lit(0).cast("bigint").alias("pos")),
+                                      F.when(F.col("_cov_ts").isNotNull(), F.struct(F.col("_cov_ts").alias("t"), F.col("_cov").alias("pos"))))
+            .alias("_at"), "_until").select("transfer_id", "_at.t", "_at.pos", F.lit(0).alias("_side"), "_until")
+        versions = self.versions.select("transfer_id", F.col("ts_max").alias("t"), F.col("result_count").alias("pos"),
+                                        F.lit(1).alias("_side"), F.lit(None).cast("timestamp").alias("_until"))
+        scanned = running_scan(opened.unionByName(versions), "transfer_id", ["t", "pos", "_side"],
+                               time_chunk(F.col("t"), self.chunk_seconds), maxes={"_open": F.col("_until")})
+        return scanned.where("_side = 1 AND _open >= t").select("transfer_id", "pos")
+
 
 def judged_rule_aggregates(complete_rules_rows: DataFrame, actions: DataFrame,
                            chunk_width: int = OFFSET_CHUNK, chunk_seconds: int = TIME_CHUNK_SECONDS,
@@ -263,9 +279,7 @@ def complete_actions_either(complete_rules_rows: DataFrame, actions: DataFrame,
     each action version once."""
     stage = ActionStage(complete_rules_rows, actions, chunk_width)
     asof = stage.judged().where("covered").select("transfer_id", F.col("prefix_len").alias("pos"))
-    window = (stage.window_pairs(within_seconds).where("covered")
-              .select("transfer_id", F.col("result_count").alias("pos")))
-    chosen = asof.unionByName(window).distinct()
+    chosen = asof.unionByName(stage.covering_versions(within_seconds)).distinct()
     ids = stage.versions.select("transfer_id", F.col("result_count").alias("pos"),
                                 F.col("partition").alias("action_partition"), F.col("offset").alias("action_seq"),
                                 F.col("ts_max").alias("ts"))
@@ -306,12 +320,6 @@ def discarded_window_completions_from_tables(spark: SparkSession, tables_dir: st
     return discarded_window_completions(complete_rules(logs.verdicts), logs.actions)
 
 
-def complete_actions_either_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The either-input action stage, from both topics."""
-    logs = load_logs(spark, tables_dir)
-    return complete_actions_either(complete_rules(logs.verdicts), logs.actions)
-
-
 def complete_actions_exact_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The action stage with set-equality coverage, from both topics."""
     logs = load_logs(spark, tables_dir)

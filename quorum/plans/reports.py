@@ -30,13 +30,17 @@ def _raw_records(logs: Logs) -> DataFrame:
 # Decoding outputs --------------------------------------------------------------------
 
 def decode_verdicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid verdict as a typed row."""
-    return load_logs(spark, tables_dir).verdicts.select(*VERDICT_COLUMNS)
+    """Every valid verdict as a typed row; invalid records are written to a table of rejects."""
+    logs = load_logs(spark, tables_dir)
+    logs.verdict_rejects.write.parquet(f"{fresh_work_dir(spark, 'decode-verdicts')}/rejects")
+    return logs.verdicts.select(*VERDICT_COLUMNS)
 
 
 def decode_action_results_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid action result as a typed row."""
-    return load_logs(spark, tables_dir).actions.select(*ACTION_COLUMNS)
+    """Every valid action result as a typed row; invalid records are written to a table of rejects."""
+    logs = load_logs(spark, tables_dir)
+    logs.action_rejects.write.parquet(f"{fresh_work_dir(spark, 'decode-action-results')}/rejects")
+    return logs.actions.select(*ACTION_COLUMNS)
 
 
 def quarantine_rejects_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

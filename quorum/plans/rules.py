@@ -9,13 +9,13 @@ version, so a transfer that overshoots later still fired at the right moment.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.functions import arrival_order, required_actions
 from quorum.operators import gather_prefixes, offset_chunk, ordered_list, running_scan
 from quorum.plans.inputs import load_logs, verdict_rows
+from quorum.session import keep
 from quorum.sources.decode import compose_checked_sql
 
 # Offsets per scan chunk: bounds the rows of one transfer that a single task scans.
@@ -52,7 +52,7 @@ def complete_rules(verdicts: DataFrame, chunk_width: int = OFFSET_CHUNK) -> Data
     position instead of being carried along a window over the whole transfer.
     """
     # Read twice (firings and list entries): kept once rather than scanned twice.
-    versions = rule_versions(verdicts, chunk_width).persist(StorageLevel.MEMORY_AND_DISK)
+    versions = keep(rule_versions(verdicts, chunk_width))
     fired = (versions.where(gate_passes(F.col("verdict_count"), F.col("declared_count")))
              .select("transfer_id", "partition", F.col("offset").alias("seq"),
                      F.col("ts_max").alias("ts"), "verdict_count", "declared_rule_ids"))

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans shuffles at run time and splits skewed
@@ -64,6 +68,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_kept: ContextVar[list[DataFrame] | None] = ContextVar("kept", default=None)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a frame that several branches of one job read (memory, then disk).
+
+    Inside :func:`caches_released` the cache ends with the block; elsewhere it lasts as long as the session.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if (owned := _kept.get()) is not None:
+        owned.append(df)
+    return df
+
+
+@contextmanager
+def caches_released() -> Iterator[None]:
+    """Drop every frame that :func:`keep` caches inside the block; write the block's results before it ends."""
+    owned: list[DataFrame] = []
+    token = _kept.set(owned)
+    try:
+        yield
+    finally:
+        _kept.reset(token)
+        for df in reversed(owned):
+            df.unpersist()
+
+
 def write_and_reread(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared work folder and return it as read from there.
 

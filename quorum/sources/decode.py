@@ -19,11 +19,11 @@ are ignored and defaults are filled: ids ``"undefined"``, lists empty, action id
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.schemas import ACTION_STATUSES, UNDEFINED
+from quorum.session import keep
 
 # Parse shapes: the wire types with every string leaf read as VARIANT, plus the column
 # that receives the text of a record the parser rejects.
@@ -78,12 +78,17 @@ def _decoded(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> Co
 
     The parse is bound once to the lambda variable ``p``; the optimizer cannot copy it
     into several predicates, so each record is parsed exactly once.
+
+    The parser stops after the first JSON value, so the record is parsed between two marks that carry
+    its own hash. Text that closes the list early or opens another one loses a mark.
     """
     options = ", ".join(f"'{k}', '{v}'" for k, v in _PARSE_OPTIONS.items())
+    mark = """'{"rule":{"id":"', xxhash64(value), '"}}'"""
+    marked = " AND ".join(f"{_str(f'w.v[{i}].rule.id')} = cast(xxhash64(value) AS string)" for i in (0, 2))
     return F.expr(f"""
-        transform(transform(array(from_json(concat('{{"v":[', cast(value AS string), ',{{}}]}}'),
+        transform(transform(array(from_json(concat('{{"v":[', {mark}, ',', cast(value AS string), ',', {mark}, ']}}'),
                                             'struct<v:array<{shape}>,_corrupt:string>', map({options}))),
-                            w -> CASE WHEN w._corrupt IS NULL AND size(w.v) = 2 THEN w.v[0] END),
+                            w -> CASE WHEN w._corrupt IS NULL AND size(w.v) = 3 AND {marked} THEN w.v[1] END),
           p -> transform(array({reason_sql}), reason ->
             named_struct('reason', reason, 'd', CASE WHEN reason IS NULL THEN {fields_sql} END))[0])[0]""")
 
@@ -138,7 +143,7 @@ def _split(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> tupl
         # side of a scan); column pruning gives each branch its own subtree, so without
         # this every branch would parse the JSON again. Blocks spill to disk and are
         # recomputed from the scan if an executor is lost.
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        checked = keep(checked)
     valid = checked.select(*_envelope(), F.explode(F.filter(F.array("o"), lambda o: o.reason.isNull())).alias("o"))
     rejects = checked.select("topic", "partition", "offset", "value",
                              F.explode(F.filter(F.array("o"), lambda o: o.reason.isNotNull())).alias("o"))

@@ -13,7 +13,7 @@ from quorum.sources.decode import decode_verdicts
 CAND = '{"transferId":"t1","rules":[{"id":"r1","actions":[{"id":"a1"},{"id":null}]}]}'
 
 # What may follow a whole object; none of it leaves the record valid.
-TRAILING = [b" xyz", b"{}", b"}", b",{}", b"]", b"]}"]
+TRAILING = [b" xyz", b"{}", b"}", b",{}", b"]", b"]}", b',{}]} {"', b',{},{}]} {"', b'],"v":[{}', b'],"v":[{},{},{}']
 
 VERDICTS = [
     (b'{"rule":{"id":"r1","actions":[{"id":"a1"}]},"candidate":' + CAND.encode() + b',"matched":true}', None),
