@@ -35,6 +35,8 @@ KEYS_PER_BUCKET = 250_000
 FLUSH_KEYS = 1_000_000
 #: Sets of a key that a set is tried with before it is compared with all of them.
 PIVOTS = 6
+#: The smallest keys of a set that travel with it, so that two sets can tell where they meet first.
+FIRST_KEYS = 32
 
 
 def set_digests(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -215,6 +217,11 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
             .where("coalesce(high_root, high) != coalesce(low_root, low)").drop("high_root", "low_root"))
 
 
+def _first_keys(members: DataFrame) -> DataFrame:
+    """Each ``node`` of the pairs (``key``, ``node``) with its smallest keys."""
+    return members.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("key")), 1, FIRST_KEYS).alias("firsts"))
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               width: int = 5, similarity: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``similarity`` percent or more.
@@ -278,10 +285,16 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     roots = write_and_reread(roots.join(settled, "node", "left_anti").unionByName(settled), "roots")
 
     marks = held.select("node", "size", "ones", *BITS)
-    alone = _apart(unsettled, roots).select("key", F.col("high").alias("node")).join(marks, "node")
-    others = members.join(alone.select("key").distinct(), "key", "left_semi").join(marks, "node")
-    rest = (alone.alias("a").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node"))
-                                  & _room_for_overlap(similarity))
+    alone = write_and_reread(_apart(unsettled, roots).select("key", F.col("high").alias("node")), "alone")
+    others = members.join(alone.select("key").distinct(), "key", "left_semi").select("key", "node")
+    others = others.join(alone.select("key", "node", F.lit(True).alias("alone")), ["key", "node"], "left")
+    # Near copies share many keys. A common key below both sets' listed keys does not exist, so two sets whose
+    # lists meet are compared at their smallest common key only; if the lists do not meet, at every common key.
+    meet_first = F.expr("coalesce(array_min(array_intersect(a.firsts, b.firsts)), a.key) = a.key")
+    a, b = (side.join(_first_keys(side), "node").join(marks, "node") for side in (alone, others))
+    rest = (a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key"))
+                              & (F.col("b.alone").isNull() | (F.col("a.node") < F.col("b.node")))
+                              & _room_for_overlap(similarity) & meet_first)
             .select(F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high")).distinct())
     rest = write_and_reread(_apart(rest.join(pairs, ["low", "high"], "left_anti"), roots), "other-pairs")
     links = links.unionByName(found).unionByName(_linked(rest, held, width, similarity))
