@@ -9,8 +9,9 @@ missed, and no pair list over a whole group is built:
    part, and the digest of a part is the key they meet on. Sets with many empty parts also use
    the shingles of the classical prefix filter as keys.
 3. Sets that share a key are compared with the key's smallest set, unless both already link with the same
-   third set. Only sets that fail this are compared with the others of their key, and only where bit
-   counts of hashed bitmaps and the two sizes leave room for enough overlap.
+   third set. Sets that fail this are tried with a few others of their key. What then is still in different
+   components is compared within each key, and only where bit counts of hashed bitmaps and the two sizes
+   leave room for enough overlap.
 4. Every pair left is decided by intersecting the sorted shingle arrays.
 
 Shingles are compared as 64-bit hashes.
@@ -276,28 +277,27 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     members = shared.join(unsettled.select("key").distinct(), "key", "left_semi")
     drawn = members.groupBy("key").agg(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS))).alias("pivots"))
     tries = (unsettled.select("key", F.col("high").alias("node")).join(drawn, "key").select("node", F.explode("pivots").alias("pivot"))
-             .where("node != pivot").distinct()
-             .select("node", "pivot", F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high")))
-    tries = write_and_reread(_apart(tries, roots), "tries")
-    found = write_and_reread(_linked(tries.select("low", "high").distinct(), held, width, similarity), "links")
-    settled = (tries.join(found, ["low", "high"]).join(roots.select(F.col("node").alias("pivot"), "root"), "pivot", "left")
-               .groupBy("node").agg(F.min(F.coalesce("root", "pivot")).alias("root")))
-    roots = write_and_reread(roots.join(settled, "node", "left_anti").unionByName(settled), "roots")
-
-    marks = held.select("node", "size", "ones", *BITS)
-    alone = write_and_reread(_apart(unsettled, roots).select("key", F.col("high").alias("node")), "alone")
-    others = members.join(alone.select("key").distinct(), "key", "left_semi").select("key", "node")
-    others = others.join(alone.select("key", "node", F.lit(True).alias("alone")), ["key", "node"], "left")
+             .where("node != pivot").select(F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high")).distinct())
+    tries = write_and_reread(_apart(tries, roots).select("low", "high").distinct(), "tries")
+    links = write_and_reread(links.unionByName(_linked(tries, held, width, similarity)), "links")
+
+    # Only sets of different components are still of interest. Most sets of a key are in one component by now,
+    # so each set outside it is compared with the others of the key.
+    merged = connected_components(links.select("low", "high")).withColumnRenamed("component", "root")
+    members = write_and_reread(members.join(merged, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "members")
+    largest = (members.groupBy("key", "root").count().groupBy("key")
+               .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1"))
+    sides = (members.join(largest, "key").select("key", "node", "root", (F.col("root") != F.col("largest")).alias("outside"))
+             .join(_first_keys(members), "node").join(held.select("node", "size", "ones", *BITS), "node"))
     # Near copies share many keys. A common key below both sets' listed keys does not exist, so two sets whose
     # lists meet are compared at their smallest common key only; if the lists do not meet, at every common key.
     meet_first = F.expr("coalesce(array_min(array_intersect(a.firsts, b.firsts)), a.key) = a.key")
-    a, b = (side.join(_first_keys(side), "node").join(marks, "node") for side in (alone, others))
-    rest = (a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key"))
-                              & (F.col("b.alone").isNull() | (F.col("a.node") < F.col("b.node")))
-                              & _room_for_overlap(similarity) & meet_first)
+    rest = (sides.where("outside").alias("a")
+            .join(sides.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+                  & (~F.col("b.outside") | (F.col("a.node") < F.col("b.node"))) & _room_for_overlap(similarity) & meet_first)
             .select(F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high")).distinct())
-    rest = write_and_reread(_apart(rest.join(pairs, ["low", "high"], "left_anti"), roots), "other-pairs")
-    links = links.unionByName(found).unionByName(_linked(rest, held, width, similarity))
+    rest = write_and_reread(rest.join(pairs.unionByName(tries), ["low", "high"], "left_anti"), "other-pairs")
+    links = links.unionByName(_linked(rest, held, width, similarity))
 
     components = connected_components(links.select("a_id", "b_id"))
     found = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select("node", "check", F.coalesce("component", "first_id").alias("component_id"))
