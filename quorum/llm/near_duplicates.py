@@ -35,7 +35,7 @@ BAND_RATIO = 1.3
 KEYS_PER_BUCKET = 250_000
 FLUSH_KEYS = 1_000_000
 #: Sets of a key that a set is tried with before it is compared with all of them.
-PIVOTS = 6
+PIVOTS = 12
 #: The smallest keys of a set that travel with it, so that two sets can tell where they meet first.
 FIRST_KEYS = 32
 
@@ -271,12 +271,13 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     roots = first.select(F.col("high").alias("node"), F.col("low").alias("root"))
     links = write_and_reread(first.unionByName(_linked(_apart(pairs, roots), held, width, similarity)), "links")
 
-    # Sets that do not link with the smallest set of a key may still link with its other sets. A few sets
-    # of the key, drawn by hash, are tried first; most sets of a large group find a partner there.
+    # Sets that do not link with the smallest set of a key may still link with its other sets. Each is first
+    # tried with a few sets, drawn by hash, of its largest key; most sets of a large group find a partner there.
     unsettled = write_and_reread(_apart(to_hub.where("members > 2"), roots).join(links, ["low", "high"], "left_anti"), "unsettled")
     members = shared.join(unsettled.select("key").distinct(), "key", "left_semi")
+    largest_key = unsettled.groupBy(F.col("high").alias("node")).agg(F.max_by("key", F.struct("members", "key")).alias("key"))
     drawn = members.groupBy("key").agg(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS))).alias("pivots"))
-    tries = (unsettled.select("key", F.col("high").alias("node")).join(drawn, "key").select("node", F.explode("pivots").alias("pivot"))
+    tries = (largest_key.join(drawn, "key").select("node", F.explode("pivots").alias("pivot"))
              .where("node != pivot").select(F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high")).distinct())
     tries = write_and_reread(_apart(tries, roots).select("low", "high").distinct(), "tries")
     links = write_and_reread(links.unionByName(_linked(tries, held, width, similarity)), "links")
