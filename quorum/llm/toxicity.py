@@ -24,6 +24,8 @@ TRAINING_TEXTS = 12_000
 FOLDS = 3
 #: Words that a classifier may use: those that tell its category apart best.
 CHOSEN_FEATURES = 1000
+#: Words for each category that the driver gathers to choose from.
+CANDIDATE_FEATURES = 8000
 SPARSITY = 1e-4
 STEPS = 200
 
@@ -62,13 +64,42 @@ class Classifier:
         return _sigmoid(np.bincount(owner, weights=self.weights[features], minlength=len(earlier)) + earlier @ self.chained + self.bias)
 
 
+def most_telling(yes: np.ndarray, every: np.ndarray, positives: float, texts: int, most: int) -> np.ndarray:
+    """The features whose texts differ most from the average; ``yes`` and ``every`` count positive and all texts of each."""
+    apart = np.abs(yes - (positives + 0.5) / (texts + 1) * every) / np.sqrt(every + 1)
+    return np.sort(np.argsort(-apart, kind="stable")[:most])
+
+
+def candidate_features(sample: pa.Table) -> pa.Table:
+    """The sample (id, truth, features) with only the features that may be chosen, read batch by batch to save memory."""
+    batches, size = [b for b in sample.to_batches() if b.num_rows], 1 << FEATURE_BITS
+    truth = np.concatenate([b.column("truth").flatten().to_numpy().reshape(b.num_rows, -1) for b in batches])
+    yes, every, row = np.zeros((truth.shape[1], size)), np.zeros(size), 0
+    for batch in batches:
+        features, lengths = batch.column("features").flatten().to_numpy(), batch.column("features").value_lengths().to_numpy()
+        every += np.bincount(features, minlength=size)
+        for counts, of in zip(yes, truth[row:row + batch.num_rows].T, strict=True):
+            counts += np.bincount(features, weights=np.repeat(of, lengths), minlength=size)
+        row += batch.num_rows
+    wanted = np.zeros(size, dtype=bool)
+    for counts, of in zip(yes, truth.T, strict=True):
+        wanted[most_telling(counts, every, of.sum(), len(truth), CANDIDATE_FEATURES)] = True
+    out = []
+    for batch in batches:
+        features, lengths = batch.column("features").flatten().to_numpy(), batch.column("features").value_lengths().to_numpy()
+        keep = wanted[features]
+        bounds = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], np.cumsum(lengths)])].astype(np.int32)
+        out.append(pa.RecordBatch.from_arrays([batch.column("id"), batch.column("truth"), pa.ListArray.from_arrays(bounds, features[keep])],
+                                              ["id", "truth", "features"]))
+    return pa.Table.from_batches(out)
+
+
 def fit(features: np.ndarray, owner: np.ndarray, earlier: np.ndarray, truth: np.ndarray) -> Classifier:
     """Fit by accelerated proximal gradient steps with an L1 penalty on the word weights."""
     n, size = len(truth), 1 << FEATURE_BITS
     yes, every = np.bincount(features, weights=truth[owner], minlength=size), np.bincount(features, minlength=size)
     rate = (truth.sum() + 0.5) / (n + 1)
-    apart = np.abs(yes - rate * every) / np.sqrt(every + 1)
-    chosen = np.sort(np.argsort(-apart, kind="stable")[:CHOSEN_FEATURES])
+    chosen = most_telling(yes, every, truth.sum(), n, CHOSEN_FEATURES)
     column = np.full(size, -1)
     column[chosen] = np.arange(len(chosen))
     keep = column[features] >= 0
@@ -133,9 +164,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> list
 
     id_type = docs.schema["id"].dataType.simpleString()
     sample = (docs.where("text IS NOT NULL").join(F.broadcast(drawn), "id").select("id", "text", "truth")
-              .mapInArrow(describe, f"id {id_type}, truth array<double>, features array<int>").toArrow().sort_by("id"))
+              .mapInArrow(describe, f"id {id_type}, truth array<double>, features array<int>").toArrow())
     if not sample.num_rows:
         return None
+    sample = candidate_features(sample).sort_by("id")
     features = sample.column("features").combine_chunks()
     truth = sample.column("truth").combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1)
     return fit_chain(features.flatten().to_numpy(), np.repeat(np.arange(len(features)), features.value_lengths().to_numpy()), truth)
