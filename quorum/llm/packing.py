@@ -89,9 +89,10 @@ def pack(docs: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens",
         "concat_ws('-', rule.bucket, shard, at div rule.room) AS batch_id", "at % rule.room AS slot")
 
 
-def with_word_counts(docs: DataFrame) -> DataFrame:
+def with_word_counts(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The ids of documents with ``n_tokens``: words and single punctuation marks; null text has none."""
-    return docs.select("doc_id", F.regexp_count("text", F.lit(r"[\p{L}\p{M}]+|\p{N}|[^\s\p{L}\p{M}\p{N}]")).alias("n_tokens"))
+    return docs.select(F.col(f"`{id_col}`").alias("doc_id"),
+                       F.regexp_count("text", F.lit(r"[\p{L}\p{M}]+|\p{N}|[^\s\p{L}\p{M}\p{N}]")).alias("n_tokens"))
 
 
 def packed_documents(spark, tables_dir: str) -> DataFrame:
@@ -100,5 +101,12 @@ def packed_documents(spark, tables_dir: str) -> DataFrame:
 
 
 def pack_corpus(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that are left, in padded batches."""
-    return pack(with_word_counts(docs))
+    """The documents that are left, with all their columns, in padded batches.
+
+    Only lengths are sorted into batches; the texts join them afterwards. Rows are told apart by id and content,
+    and of equal rows one is joined to the places of all, so each row is returned once.
+    """
+    rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64(*docs.columns).alias("content")))
+    places = pack(with_word_counts(rows, "row")).withColumnRenamed("doc_id", "row")
+    return (rows.dropDuplicates(["row"]).join(places, "row")
+            .select(*docs.columns, "n_tokens", "bucket", "padded_length", "batch_id", "slot"))
