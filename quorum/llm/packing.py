@@ -11,6 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorum.llm.bpe import WordBpe, encode_texts, tokenizer_file
+from quorum.session import write_and_reread
+
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
 #: Texts of a bucket are numbered in shards of about so many, so no task sorts a whole bucket.
@@ -89,15 +92,15 @@ def pack(docs: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens",
         "concat_ws('-', rule.bucket, shard, at div rule.room) AS batch_id", "at % rule.room AS slot")
 
 
-def with_word_counts(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The ids of documents with ``n_tokens``: words and single punctuation marks; null text has none."""
-    return docs.select(F.col(f"`{id_col}`").alias("doc_id"),
-                       F.regexp_count("text", F.lit(r"[\p{L}\p{M}]+|\p{N}|[^\s\p{L}\p{M}\p{N}]")).alias("n_tokens"))
+def with_token_counts(docs: DataFrame, id_col: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every row: how many tokens its text has in the vocabulary; null text has none."""
+    encoded = encode_texts(docs, WordBpe(tokenizer_file("word_bpe_49k.json", tokenizer_dir)), id_col)
+    return write_and_reread(encoded.select("doc_id", F.size("ids").alias("n_tokens")), "token-counts")
 
 
 def packed_documents(spark, tables_dir: str) -> DataFrame:
     """All documents in padded batches."""
-    return pack(with_word_counts(spark.read.parquet(f"{tables_dir}/documents.parquet")))
+    return pack(with_token_counts(spark.read.parquet(f"{tables_dir}/documents.parquet")))
 
 
 def pack_corpus(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -107,6 +110,6 @@ def pack_corpus(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     and of equal rows one is joined to the places of all, so each row is returned once.
     """
     rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64(*docs.columns).alias("content")))
-    places = pack(with_word_counts(rows, "row")).withColumnRenamed("doc_id", "row")
+    places = pack(with_token_counts(rows, "row")).withColumnRenamed("doc_id", "row")
     return (rows.dropDuplicates(["row"]).join(places, "row")
             .select(*docs.columns, "n_tokens", "bucket", "padded_length", "batch_id", "slot"))
