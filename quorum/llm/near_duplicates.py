@@ -74,11 +74,12 @@ class Tiles:
         """Keys on which linked but unequal sets meet, and the index of the set of each."""
         sizes = np.diff(offsets)
         own = np.searchsorted(self.floors, sizes, side="right") - 1
+        # The highest band with sets small enough to link with this one.
+        last = np.searchsorted(self.similarity * self.floors, 100 * sizes, side="right") - 1
         found, sets = [], []
-        for above in range(3):
+        for above in range((last - own).max(initial=0) + 1):
             band = np.minimum(own + above, len(self.differ) - 1)
-            chosen = np.flatnonzero((sizes > 0) & (self.differ[band] > 0)
-                                    & ((above == 0) | (100 * sizes >= self.similarity * self.floors[band])))
+            chosen = np.flatnonzero((sizes > 0) & (self.differ[band] > 0) & (own + above <= last))
             if not len(chosen):
                 continue
             band, size = band[chosen], sizes[chosen]

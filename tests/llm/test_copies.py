@@ -62,6 +62,13 @@ def test_near_duplicates_equal_brute_force(spark, width, similarity):
     assert {tuple(r) for r in near_duplicate_components(_frame(spark, rows), width=width, similarity=similarity).collect()} == want
 
 
+@pytest.mark.parametrize("similarity, sizes", [(50, (100, 200)), (30, (60, 200)), (10, (20, 200))])
+def test_sets_of_very_different_sizes_link(spark, similarity, sizes):
+    rows = [(i, " ".join(f"w{k}" for k in range(size))) for i, size in enumerate(sizes)]
+    found = near_duplicate_components(_frame(spark, rows), width=1, similarity=similarity)
+    assert {tuple(r) for r in found.collect()} == {(i, size, 0) for i, size in enumerate(sizes)}
+
+
 def test_components_of_long_paths_and_odd_links(spark):
     links = [(k, k + 1) for k in range(60)] + [(5, 5), (100, 90), (90, 100), (None, 3)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
