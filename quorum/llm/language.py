@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from quorum.llm.hashing import text_bytes, text_slices
 
 ORDER = 3
-#: Bounds of the training sample: languages (those with the most texts), and texts of each.
-LANGUAGES = 64
+#: Bound of the training sample: texts of each language.
 TEXTS_PER_LANGUAGE = 1000
+#: So many languages share the same tables. Further ones have tables of their own, so memory grows with the
+#: number of languages and not with its square.
+LANGUAGES_PER_TABLE = 64
 UNDETERMINED = "und"
 
 
 class ContextTrees:
-    """The trees of all languages, as tables over the strings of 1 to ``ORDER + 1`` bytes seen in training.
+    """The trees of some languages, as tables over the strings of 1 to ``ORDER + 1`` bytes seen in training.
 
     ``child[k][c, b]`` numbers the string made of string c (of k bytes) and byte b, or is 0 if unseen;
     ``bits[k][l, s]`` is the code length of the last byte of string s after the others, in language l;
@@ -91,16 +93,16 @@ class ContextTrees:
         return out
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order_col: str = "doc_id") -> ContextTrees | None:
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order_col: str = "doc_id") -> list[ContextTrees] | None:
     """Build the trees from rows with a text and a language; None if there are none.
 
-    Languages beyond the ``LANGUAGES`` most frequent are not learned. Of each, the ``TEXTS_PER_LANGUAGE``
-    rows with the smallest hashes of ``order_col`` are counted, which is a fixed random sample.
+    Every language is learned. Of each, the ``TEXTS_PER_LANGUAGE`` rows with the smallest hashes of
+    ``order_col`` are counted, which is a fixed random sample.
     """
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang"),
                            F.xxhash64(f"`{order_col}`").alias("draw")).where("text IS NOT NULL AND lang IS NOT NULL")
-    languages = sorted(r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect())
-    drawn = (rows.where(F.col("lang").isin(languages)).select("lang", "draw")
+    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
+    drawn = (rows.select("lang", "draw")
              .withColumn("place", F.expr("row_number() OVER (PARTITION BY lang ORDER BY draw)"))
              .where(F.col("place") <= TEXTS_PER_LANGUAGE).groupBy("lang").agg(F.max("draw").alias("most")))
 
@@ -129,10 +131,15 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", o
     if not counted.num_rows:
         return None
     of = np.searchsorted(np.array(languages, dtype=object), np.array(counted.column("lang").to_pylist(), dtype=object))
-    return ContextTrees(languages, of, counted.column("gram").to_numpy().view(np.uint64), counted.column("n").to_numpy())
+    grams, n = counted.column("gram").to_numpy().view(np.uint64), counted.column("n").to_numpy()
+    trees = []
+    for first in range(0, len(languages), LANGUAGES_PER_TABLE):
+        own = (of >= first) & (of < first + LANGUAGES_PER_TABLE)
+        trees.append(ContextTrees(languages[first:first + LANGUAGES_PER_TABLE], of[own] - first, grams[own], n[own]))
+    return trees
 
 
-def identify(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, trees: list[ContextTrees] | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its share of the likelihood, 0 to 1) of every row.
 
     Only the text is read. A null text and one without any letter are ``und`` with score 0, and so is
@@ -142,15 +149,17 @@ def identify(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id"
     if trees is None:
         return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(trees)
+    languages = np.array([name for some in trees for name in some.languages], dtype=object)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                bits = shared.value.code_lengths(*text_bytes(part.column("text")))
+                data, offsets = text_bytes(part.column("text"))
+                bits = np.vstack([some.code_lengths(data, offsets) for some in shared.value])
                 best = bits.argmin(axis=0)
                 share = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.array(shared.value.languages, dtype=object)[best], pa.string()), pa.array(share), part.column("letters")],
+                    [part.column("doc_id"), pa.array(languages[best], pa.string()), pa.array(share), part.column("letters")],
                     ["doc_id", "lang_pred", "score", "letters"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
