@@ -80,21 +80,30 @@ def variable_grams(word: str, frequent: dict[str, int]) -> list[str]:
 
 def most_affected(grams: list[str]) -> int:
     """The most grams that one edit can touch: those over one place."""
-    over = [0] * (len(grams) + LONGEST_GRAM)
+    ended = [0] * (len(grams) + LONGEST_GRAM)
     for k, gram in enumerate(grams):
-        for place in range(k, k + len(gram)):
-            over[place] += 1
-    return max(over[:len(grams)])
+        ended[k + len(gram)] += 1
+    over = most = 0
+    for gone in ended[:len(grams)]:
+        over += 1 - gone
+        most = max(most, over)
+    return most
 
 
 def list_keys(word: str, frequent: dict[str, int]) -> list[str]:
     """The lists that a word enters: its rarest grams, one more than an edit can touch. A gram's repeats are numbered."""
-    grams, met = variable_grams(word, frequent), Counter()
-    keys = []
-    for gram in grams:
-        keys.append((frequent.get(gram, 0), f"{gram}{met[gram] or ''}"))
-        met[gram] += 1
-    return [key for _, key in sorted(keys)[:most_affected(grams) + 1]]
+    grams = variable_grams(word, frequent)
+    numbered = grams if len(set(grams)) == len(grams) else [f"{gram}{grams[:k].count(gram) or ''}" for k, gram in enumerate(grams)]
+    keys = sorted(zip([frequent.get(gram, 0) for gram in grams], numbered, strict=True))
+    return [key for _, key in keys[:most_affected(grams) + 1]]
+
+
+def letter_bits(word: str) -> int:
+    """Which letters a word has, in 61 bits. One edit changes at most two of them."""
+    bits = 0
+    for letter in set(word):
+        bits |= 1 << ord(letter) % 61
+    return bits
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -110,17 +119,19 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [list_keys(word, frequent.value) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(keys, pa.list_(pa.string()))], ["word", "n", "keys"])
+            own = batch.column("word").to_pylist()
+            keys = pa.array([list_keys(word, frequent.value) for word in own], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(map(letter_bits, own), pa.int64()), keys], ["word", "n", "bits", "keys"])
 
-    lists = words.select("word", "n").mapInArrow(index, "word string, n long, keys array<string>").select(
-        "word", "n", F.char_length("word").alias("letters"), F.explode("keys").alias("key"))
+    lists = words.select("word", "n").mapInArrow(index, "word string, n long, bits long, keys array<string>").select(
+        "word", "n", "bits", F.char_length("word").alias("letters"), F.explode("keys").alias("key"))
     lists = write_and_reread(lists, "gram-lists")
     # A word meets those of its own length and those one letter shorter.
-    longer = lists.selectExpr("key", "letters", "word", "n")
-    shorter = lists.selectExpr("key", "explode(array(letters, letters + 1)) AS letters", "letters AS own", "word AS near", "n AS near_n")
+    longer = lists.selectExpr("key", "letters", "word", "n", "bits")
+    shorter = lists.selectExpr("key", "explode(array(letters, letters + 1)) AS letters", "letters AS own", "word AS near", "n AS near_n", "bits AS near_bits")
     pairs = (longer.join(shorter, ["key", "letters"])
-             .where("(own < letters OR near < word) AND levenshtein(word, near, 1) = 1").select("word", "n", "near", "near_n").distinct())
+             .where("(own < letters OR near < word) AND bit_count(bits ^ near_bits) <= 2 AND levenshtein(word, near, 1) = 1")
+             .select("word", "n", "near", "near_n").distinct())
     pairs = write_and_reread(pairs, "near-words")
     return pairs.select("word", "near", "near_n").unionByName(pairs.selectExpr("near AS word", "word AS near", "n AS near_n"))
 
