@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["verdict_log", "action_log", "state_lookups"]
+TABLES = ["verdict_log", "action_log", "state_lookups", "trigger_log"]
 
 
 def run(sql: str, folder: str) -> list[tuple]:
