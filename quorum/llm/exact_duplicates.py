@@ -21,6 +21,8 @@ from quorum.llm.hashing import mix
 from quorum.session import write_and_reread
 
 DIGESTS_PER_SHARD = 50_000
+#: So many ids of filter positives, 8 bytes each, may go to every task to pick out their texts before a shuffle.
+IDS_SENT = 1_000_000
 
 
 class BinaryFuseFilter:
@@ -135,12 +137,20 @@ def screened(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
             .cogroup(snapshot.filters.groupBy("shard")).applyInArrow(screen, "digest binary"))
 
 
+def texts_of(texts: DataFrame, ids: DataFrame, positives: int) -> DataFrame:
+    """The rows of ``texts`` (id, text) that a join with the positives' ``ids`` needs; all, if there are too many to send."""
+    return texts.join(F.broadcast(ids.distinct()), "id", "left_semi") if positives <= IDS_SENT else texts
+
+
 def match_snapshot(batch: DataFrame, groups: DataFrame, snapshot: Snapshot) -> DataFrame:
     """``digest``, ``old_id`` and ``old_copies`` of the batch's texts that the snapshot holds byte for byte."""
     old = snapshot.rows.select("digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies"))
     near = write_and_reread(screened(groups, snapshot).join(groups, "digest").join(old, "digest"), "filter-positives")
-    new_text = batch.select(F.col("id").alias("keep_id"), normalized(F.col("text")).alias("new_text"))
-    old_text = snapshot.texts.select(F.col("id").alias("old_id"), normalized(F.col("text")).alias("old_text"))
+    positives = near.count()
+    new_text = (texts_of(batch, near.select(F.col("keep_id").alias("id")), positives)
+                .select(F.col("id").alias("keep_id"), normalized(F.col("text")).alias("new_text")))
+    old_text = (texts_of(snapshot.texts, near.select(F.col("old_id").alias("id")), positives)
+                .select(F.col("id").alias("old_id"), normalized(F.col("text")).alias("old_text")))
     return (near.join(new_text, "keep_id").join(old_text, "old_id").where("new_text = old_text")
             .select("digest", "old_id", "old_copies").distinct())
 
