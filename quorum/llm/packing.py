@@ -7,17 +7,24 @@ buckets that waste the fewest padding tokens.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.llm.bpe import WordBpe, encode_texts, tokenizer_file
+from quorum.llm.bpe import WordBpe, tokenizer_file
+from quorum.llm.hashing import span_hashes, text_bytes, text_slices, word_spans
 from quorum.session import write_and_reread
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
 #: Texts of a bucket are numbered in shards of about so many, so no task sorts a whole bucket.
 TEXTS_PER_SHARD = 20_000
+#: Words whose token counts a worker keeps, 16 bytes each.
+WORDS_KEPT = 4_000_000
 
 
 def best_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -92,10 +99,54 @@ def pack(docs: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens",
         "concat_ws('-', rule.bucket, shard, at div rule.room) AS batch_id", "at % rule.room AS slot")
 
 
+class TokenCounter:
+    """Counts the tokens of texts without encoding each: words repeat, so only new ones are encoded, and found again by hash."""
+
+    def __init__(self, coder: WordBpe):
+        self.coder = coder
+        self.words, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def encoded(self, texts: list[str]) -> np.ndarray:
+        """Token counts by encoding."""
+        return np.fromiter(map(len, self.coder.encode(texts)), dtype=np.int64, count=len(texts)) // 4
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text; a null has none. No token reaches across ASCII white space."""
+        data, offsets = text_bytes(texts)
+        starts, ends, owner = word_spans(data, offsets)
+        words, first, of = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.words) > WORDS_KEPT:
+            self.words, self.counts = self.words[:0], self.counts[:0]
+        place = np.searchsorted(self.words, words)
+        new = np.ones(len(words), dtype=bool)
+        inside = place < len(self.words)
+        new[inside] = self.words[place[inside]] != words[inside]
+        if new.any():
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            counts = self.encoded([data[a:b].tobytes().decode() for a, b in spans])
+            self.words, self.counts = np.insert(self.words, place[new], words[new]), np.insert(self.counts, place[new], counts)
+        found = self.counts[np.searchsorted(self.words, words)]
+        total = np.bincount(owner, weights=found[of], minlength=len(texts)).astype(np.int64)
+        # Hashes ignore case, but the names of special tokens don't.
+        special = np.zeros(len(texts), dtype=bool)
+        for name in self.coder.special:
+            special |= pc.fill_null(pc.match_substring(texts, name, ignore_case=True), False).to_numpy(zero_copy_only=False)
+        if special.any():
+            total[special] = self.encoded(texts.filter(pa.array(special)).to_pylist())
+        return total
+
+
 def with_token_counts(docs: DataFrame, id_col: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row: how many tokens its text has in the vocabulary; null text has none."""
-    encoded = encode_texts(docs, WordBpe(tokenizer_file("word_bpe_49k.json", tokenizer_dir)), id_col)
-    return write_and_reread(encoded.select("doc_id", F.size("ids").alias("n_tokens")), "token-counts")
+    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(WordBpe(tokenizer_file("word_bpe_49k.json", tokenizer_dir))))
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counter.value.count(part.column("text")))], ["doc_id", "n_tokens"])
+
+    return write_and_reread(rows.mapInArrow(count, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long"), "token-counts")
 
 
 def packed_documents(spark, tables_dir: str) -> DataFrame:
