@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.hashing import LETTERS, mix, span_hashes, text_bytes, text_slices, word_spans
+from quorum.session import write_and_reread
 
 FEATURE_BITS = 18
 PREFIX_BYTES = (4, 5)
@@ -25,7 +26,7 @@ FOLDS = 3
 #: Words that a classifier may use: those that tell its category apart best.
 CHOSEN_FEATURES = 1000
 #: Words for each category that the driver gathers to choose from.
-CANDIDATE_FEATURES = 8000
+CANDIDATE_FEATURES = 4000
 SPARSITY = 1e-4
 STEPS = 200
 
@@ -70,28 +71,21 @@ def most_telling(yes: np.ndarray, every: np.ndarray, positives: float, texts: in
     return np.sort(np.argsort(-apart, kind="stable")[:most])
 
 
-def candidate_features(sample: pa.Table) -> pa.Table:
-    """The sample (id, truth, features) with only the features that may be chosen, read batch by batch to save memory."""
-    batches, size = [b for b in sample.to_batches() if b.num_rows], 1 << FEATURE_BITS
-    truth = np.concatenate([b.column("truth").flatten().to_numpy().reshape(b.num_rows, -1) for b in batches])
-    yes, every, row = np.zeros((truth.shape[1], size)), np.zeros(size), 0
-    for batch in batches:
-        features, lengths = batch.column("features").flatten().to_numpy(), batch.column("features").value_lengths().to_numpy()
-        every += np.bincount(features, minlength=size)
-        for counts, of in zip(yes, truth[row:row + batch.num_rows].T, strict=True):
-            counts += np.bincount(features, weights=np.repeat(of, lengths), minlength=size)
-        row += batch.num_rows
-    wanted = np.zeros(size, dtype=bool)
-    for counts, of in zip(yes, truth.T, strict=True):
-        wanted[most_telling(counts, every, of.sum(), len(truth), CANDIDATE_FEATURES)] = True
-    out = []
-    for batch in batches:
-        features, lengths = batch.column("features").flatten().to_numpy(), batch.column("features").value_lengths().to_numpy()
-        keep = wanted[features]
-        bounds = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], np.cumsum(lengths)])].astype(np.int32)
-        out.append(pa.RecordBatch.from_arrays([batch.column("id"), batch.column("truth"), pa.ListArray.from_arrays(bounds, features[keep])],
-                                              ["id", "truth", "features"]))
-    return pa.Table.from_batches(out)
+def candidate_features(sample: DataFrame, categories: int) -> np.ndarray:
+    """Marks the features that a classifier may choose from, by their counts over the whole sample (truth, features)."""
+    truth = [F.col("truth")[k] for k in range(categories)]
+    texts, *positives = sample.agg(F.count("*"), *map(F.sum, truth)).first()
+    counts = (sample.select("truth", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.count("*").alias("every"), *(F.sum(of).alias(f"yes{k}") for k, of in enumerate(truth))).toArrow())
+    size = 1 << FEATURE_BITS
+    every, wanted = np.zeros(size), np.zeros(size, dtype=bool)
+    at = counts.column("feature").to_numpy()
+    every[at] = counts.column("every").to_numpy()
+    for k, of in enumerate(positives):
+        yes = np.zeros(size)
+        yes[at] = counts.column(f"yes{k}").to_numpy()
+        wanted[most_telling(yes, every, of, texts, CANDIDATE_FEATURES)] = True
+    return wanted
 
 
 def fit(features: np.ndarray, owner: np.ndarray, earlier: np.ndarray, truth: np.ndarray) -> Classifier:
@@ -129,27 +123,40 @@ def fit(features: np.ndarray, owner: np.ndarray, earlier: np.ndarray, truth: np.
     return Classifier(weights, now[parts[0]:-1], float(now[-1]))
 
 
-def fit_chain(features: np.ndarray, owner: np.ndarray, truth: np.ndarray) -> list[Classifier]:
-    """One classifier for each column of ``truth``, in order, trained on out-of-fold earlier probabilities."""
+def fit_chain(features: np.ndarray, owner: np.ndarray, truth: np.ndarray) -> tuple[list[Classifier], np.ndarray]:
+    """One classifier for each column of ``truth``, in order, trained on out-of-fold earlier probabilities.
+
+    Also returns the out-of-fold probabilities of all categories.
+    """
     chain, n = [], len(truth)
     earlier, fold = np.zeros((n, 0)), np.arange(n) % FOLDS
     for of in truth.T.astype(float):
         chain.append(fit(features, owner, earlier, of))
         unseen = np.zeros(n)
-        for k in range(FOLDS if len(chain) < truth.shape[1] else 0):
+        for k in range(FOLDS):
             rows, place = np.flatnonzero(fold != k), np.cumsum(fold != k) - 1
             used = fold[owner] != k
             model = fit(features[used], place[owner[used]], earlier[rows], of[rows])
             unseen[fold == k] = model.predict(features, owner, earlier)[fold == k]
         earlier = np.column_stack([earlier, unseen])
-    return chain
+    return chain, earlier
+
+
+def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
+    """The threshold with the best balance of precision and recall (F1): midway between the last score it takes and the next."""
+    order = np.argsort(-scores, kind="stable")
+    ranked, hits = scores[order], np.cumsum(truth[order])
+    ends = np.append(ranked[1:] < ranked[:-1], True)
+    at = int(np.where(ends, 2 * hits / (np.arange(len(ranked)) + 1 + truth.sum()), -1).argmax())
+    return float((ranked[at] + (ranked[at + 1] if at + 1 < len(ranked) else 0)) / 2)
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> list[Classifier] | None:
+def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> tuple[list[Classifier], float] | None:
     """Learn the chain from texts (id, text) with labels (id and one 0/1 column for each category).
 
     The sample is the ``TRAINING_TEXTS`` labels with the smallest hashed ids; rows with a null label or text
-    take no part. None if no row is left.
+    take no part. The driver gets only the features that may be chosen. Also returns the threshold for the last category that
+    is best on texts its models did not see. None if no row is left.
     """
     drawn = (labels.select("id", F.array(*(F.col(f"`{c}`").cast("double") for c in categories)).alias("truth"))
              .where(F.forall("truth", lambda x: x.isNotNull())).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS))
@@ -163,14 +170,26 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> list
                                                  ["id", "truth", "features"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    sample = (docs.where("text IS NOT NULL").join(F.broadcast(drawn), "id").select("id", "text", "truth")
-              .mapInArrow(describe, f"id {id_type}, truth array<double>, features array<int>").toArrow())
-    if not sample.num_rows:
+    schema = f"id {id_type}, truth array<double>, features array<int>"
+    described = write_and_reread(docs.where("text IS NOT NULL").join(F.broadcast(drawn), "id").select("id", "text", "truth")
+                                 .mapInArrow(describe, schema), "labelled-features")
+    if described.isEmpty():
         return None
-    sample = candidate_features(sample).sort_by("id")
+    wanted = candidate_features(described, len(categories))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, lengths = batch.column("features").flatten().to_numpy(), batch.column("features").value_lengths().to_numpy()
+            keep = wanted[features]
+            bounds = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], np.cumsum(lengths)])].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("truth"), pa.ListArray.from_arrays(bounds, features[keep])],
+                                             ["id", "truth", "features"])
+
+    sample = described.mapInArrow(thin, schema).toArrow().sort_by("id")
     features = sample.column("features").combine_chunks()
     truth = sample.column("truth").combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1)
-    return fit_chain(features.flatten().to_numpy(), np.repeat(np.arange(len(features)), features.value_lengths().to_numpy()), truth)
+    chain, unseen = fit_chain(features.flatten().to_numpy(), np.repeat(np.arange(len(features), dtype=np.int32), features.value_lengths().to_numpy()), truth)
+    return chain, best_threshold(unseen[:, -1], truth[:, -1])
 
 
 def category_probabilities(docs: DataFrame, chain: list[Classifier] | None, categories: Sequence[str]) -> DataFrame:
@@ -201,17 +220,18 @@ def category_probabilities(docs: DataFrame, chain: list[Classifier] | None, cate
 CATEGORIES = ("poor", "toxic")
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, threshold: float | None = None) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text) by what ``labels`` (doc_id, quality, toxic) teach.
 
-    Returns ``doc_id``, ``poor_score``, ``toxic_score`` (0 to 1) and ``toxic``, true from ``threshold`` on. Null and
-    empty texts are not toxic.
+    Returns ``doc_id``, ``poor_score``, ``toxic_score`` (0 to 1) and ``toxic``, true from ``threshold`` on, by
+    default the best one on the labelled texts. Null and empty texts are not toxic. Repeated rows are judged alike.
     """
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     known = labels.select(F.col("doc_id").alias("id"), (1 - F.col("quality")).alias("poor"), "toxic")
-    scored = category_probabilities(texts, train(texts, known, CATEGORIES), CATEGORIES)
+    chain, best = train(texts, known, CATEGORIES) or (None, 1.0)
+    scored = category_probabilities(texts, chain, CATEGORIES)
     return scored.select(F.col("id").alias("doc_id"), F.col("poor").alias("poor_score"), F.col("toxic").alias("toxic_score"),
-                         (F.col("toxic") >= threshold).alias("toxic"))
+                         (F.col("toxic") >= (best if threshold is None else threshold)).alias("toxic"))
 
 
 def toxic_documents(spark, tables_dir: str) -> DataFrame:
