@@ -25,6 +25,13 @@ BASE = ("assign", "access", "hex")
 LEAST_VALUE = 6
 SCOPE = 400
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+#: Long lists are worked off in chunks of so many items: adding to a list copies it, which must not grow with the square.
+CHUNK = 256
+
+
+def _chunked(items: str) -> str:
+    """SQL: an array cut into arrays of at most ``CHUNK`` items."""
+    return f"transform(sequence(0, (size({items}) - 1) div {CHUNK}), c -> slice({items}, c * {CHUNK} + 1, {CHUNK}))"
 
 
 def _literal(pattern: str) -> str:
@@ -39,35 +46,37 @@ def _spans(kind: str) -> Column:
     """
     pattern, rank = _literal(PATTERNS[kind]), list(PATTERNS).index(kind)
     kept = f"length(regexp_extract(x.m, {pattern}, 2)) >= {LEAST_VALUE}" if kind == "assign" else "true"
+    pieces = f"""zip_with(regexp_extract_all(text, {pattern}, 0), split(text, {pattern}, -1),
+                            (m, gap) -> named_struct('m', m, 'gap', length(gap), 'size', length(gap) + coalesce(length(m), 0)))"""
     return F.expr(f"""
         CASE WHEN text RLIKE {pattern} THEN
-          aggregate(zip_with(regexp_extract_all(text, {pattern}, 0), split(text, {pattern}, -1),
-                             (m, gap) -> named_struct('m', m, 'gap', gap)),
-            named_struct('at', 0, 'found', cast(array() AS array<{SPAN}>)),
-            (a, x) -> named_struct('at', a.at + length(x.gap) + coalesce(length(x.m), 0), 'found',
-              CASE WHEN x.m IS NOT NULL AND {kept} THEN concat(a.found, array(named_struct(
-                'start', a.at + length(x.gap), 'rank', {rank}, 'end', a.at + length(x.gap) + length(x.m), 'kind', '{kind}')))
-              ELSE a.found END),
-            a -> a.found)
+          transform(transform(array({pieces}), p -> {_chunked('p')}), chunks -> flatten(zip_with(chunks,
+            aggregate(chunks, array(0), (a, chunk) -> concat(a, array(element_at(a, -1) + aggregate(chunk, 0, (n, x) -> n + x.size)))),
+            (chunk, at) -> CASE WHEN chunk IS NULL THEN cast(array() AS array<{SPAN}>) ELSE
+              aggregate(chunk, named_struct('at', at, 'found', cast(array() AS array<{SPAN}>)),
+                (a, x) -> named_struct('at', a.at + x.size, 'found',
+                  CASE WHEN x.m IS NOT NULL AND {kept} THEN concat(a.found, array(named_struct(
+                    'start', a.at + x.gap, 'rank', {rank}, 'end', a.at + x.size, 'kind', '{kind}')))
+                  ELSE a.found END),
+                a -> a.found) END)))[0]
         ELSE cast(array() AS array<{SPAN}>) END""")
 
 
 def linked_parts(found: DataFrame) -> DataFrame:
     """``row`` and ``linked``: the weak candidates that are complete, for rows (row, spans).
 
-    A key needs an access identifier within the scope. An endpoint needs an access identifier and a key, or an
-    assignment. Each part meets the parts of its own and the neighbouring stretches of the text, so no
+    A key needs an access identifier within the scope. An endpoint needs an access identifier and a key. Each part meets the parts of its own and the neighbouring stretches of the text, so no
     group holds more than what stands close together.
     """
     parts = (found.where(F.exists("spans", lambda s: s.kind.isin("key", "endpoint"))).select("row", F.explode("spans").alias("s"))
              .select("row", "s", F.expr(f"s.start div {SCOPE}").alias("stretch")))
     weak = parts.where("s.kind IN ('key', 'endpoint')").select("row", "s", F.explode(F.expr("array(stretch - 1, stretch, stretch + 1)")).alias("stretch"))
-    strong = (parts.where("s.kind IN ('access', 'assign', 'key')")
+    strong = (parts.where("s.kind IN ('access', 'key')")
               .groupBy("row", "stretch", F.col("s.kind").alias("part")).agg(F.sort_array(F.collect_set("s.start")).alias("starts")))
     near = (weak.join(strong, ["row", "stretch"])
             .where(F.exists("starts", lambda at: F.abs(at - F.col("s.start")) <= SCOPE)).groupBy("row", "s")
-            .agg(*(F.max(F.col("part") == part).alias(part) for part in ("access", "assign", "key"))))
-    complete = near.where("CASE s.kind WHEN 'key' THEN access ELSE access AND key OR assign END")
+            .agg(*(F.max(F.col("part") == part).alias(part) for part in ("access", "key"))))
+    complete = near.where("access AND (key OR s.kind = 'key')")
     return complete.groupBy("row").agg(F.collect_list("s").alias("linked"))
 
 
@@ -101,13 +110,26 @@ def document_secrets(spark, tables_dir: str) -> DataFrame:
 
 
 def mask_secrets(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with each secret in their texts replaced by its kind in brackets."""
-    found = find_secrets(docs).where("size(spans) > 0").select("doc_id", "spans").dropDuplicates(["doc_id"])
-    masked = F.expr("""aggregate(spans, named_struct('at', 0, 'out', ''),
-        (a, s) -> named_struct('at', greatest(a.at, s.end), 'out', CASE WHEN s.start < a.at THEN a.out
-            ELSE concat(a.out, substring(text, a.at + 1, s.start - a.at), '[', s.kind, ']') END),
-        a -> concat(a.out, substring(text, a.at + 1)))""")
+    """The documents with each secret in their texts replaced by its kind in brackets.
+
+    Secrets that overlap are replaced as one, by the first one's kind. Null texts stay null, and repeated rows are masked
+    alike. A column ``n_chars`` is brought up to date.
+    """
+    found = find_secrets(docs.select("doc_id", "text")).where("size(spans) > 0").select("doc_id", "spans").dropDuplicates(["doc_id"])
+    # Each chunk of spans is masked in its own stretch of the text, which starts where the spans before it end.
+    masked = F.expr(f"""transform(transform(array(spans), p -> {_chunked('p')}), chunks -> transform(
+        array(aggregate(chunks, array(0), (a, chunk) -> concat(a, array(greatest(element_at(a, -1), array_max(transform(chunk, s -> s.end))))))),
+        ends -> concat(
+          array_join(zip_with(chunks, ends, (chunk, start) -> CASE WHEN chunk IS NOT NULL THEN
+            transform(array(substring(text, start + 1, array_max(transform(chunk, s -> s.end)) - start)), stretch ->
+              aggregate(chunk, named_struct('at', start, 'out', ''),
+                (a, s) -> named_struct('at', greatest(a.at, s.end), 'out', CASE WHEN s.start < a.at THEN a.out
+                  ELSE concat(a.out, substring(stretch, a.at - start + 1, s.start - a.at), '[', s.kind, ']') END),
+                a -> a.out))[0] END), ''),
+          substring(text, element_at(ends, -1) + 1)))[0])[0]""")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked)
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    out = docs.join(found, "doc_id", "left").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        out = out.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return out.select(*docs.columns)
