@@ -160,8 +160,9 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
-    ranges = packages.mapInArrow(locate, "package string, offsets array<long>, lengths array<long>")
-    return ranges.repartition(F.col("package"), F.col("offsets")[0]).mapInArrow(
+    # The lists of offsets are small, so Spark would put them all into one task if the number were left to it.
+    ranges = write_and_reread(packages.mapInArrow(locate, "package string, offsets array<long>, lengths array<long>"), "record-ranges")
+    return ranges.repartition(max(1, ranges.count()), F.col("package"), F.col("offsets")[0]).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 
 
@@ -177,9 +178,15 @@ def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return pages.join(revisits, "page_id", "left")
 
 
+def whole_address(spark, folder: str) -> str:
+    """The folder with the scheme of the store that Spark takes it to be in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    address = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return address.replace("file:/", "file:///", 1) if address.startswith("file:/") and not address.startswith("file://") else address
+
+
 def archived_pages(spark, tables_dir: str) -> DataFrame:
     """Write all pages into packages and read every record back."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
-    folder = fresh_work_dir(spark, "packages")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = whole_address(spark, fresh_work_dir(spark, "packages"))
     return read_packages(write_packages(with_revisits(pages), folder, "2024-01-01T00:00:00Z"), folder).drop("payload")

@@ -53,3 +53,7 @@ def test_stored_members_are_found_with_64_bit_entries():
     whole = out.getvalue()
     found = warc.stored_members(pa.PythonFile(io.BytesIO(whole), mode="r"))
     assert {name: whole[at:at + size] for name, (at, size) in found.items()} == {"a.txt": b"first", "b.txt": b"second"}
+
+
+def test_folders_get_the_scheme_of_their_store(spark):
+    assert warc.whole_address(spark, "/some/folder") == warc.whole_address(spark, "file:///some/folder") == "file:///some/folder"
