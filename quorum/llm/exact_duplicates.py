@@ -9,7 +9,6 @@ Filters and digests meet by a shuffle on the shard, so nothing that grows with t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
