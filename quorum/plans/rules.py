@@ -92,7 +92,11 @@ def coalesce_changelog(verdicts: DataFrame, interval_seconds: float = FLUSH_SECO
     to the Unix epoch), as a periodic cache flush would emit it, and whether that collapsed
     version passes the gate. A count that jumps past the declared number inside one
     interval never fires here."""
-    log = rule_changelog(verdicts, chunk_width)
+    return last_of_intervals(rule_changelog(verdicts, chunk_width), interval_seconds)
+
+
+def last_of_intervals(log: DataFrame, interval_seconds: float = FLUSH_SECONDS) -> DataFrame:
+    """The last version of each transfer and interval among rows of the rule changelog."""
     width = int(interval_seconds * 1_000_000)
     start = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(width)).cast("bigint") * F.lit(width))
     last = log.groupBy("transfer_id", start.alias("window_start")).agg(
