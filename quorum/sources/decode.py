@@ -19,6 +19,8 @@ are ignored and defaults are filled: ids ``"undefined"``, lists empty, action id
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,24 +60,50 @@ def _candidate_null_element(c: str) -> str:
     return f"coalesce(exists({c}.rules, cr -> cr IS NULL OR {_rule_null_element('cr', 'ca')}), false)"
 
 
-def _typed_rule(r: str) -> str:
-    return (f"named_struct('id', coalesce({_str(r + '.id')}, '{UNDEFINED}'), 'actions', "
-            f"coalesce(transform({r}.actions, ta -> named_struct('id', {_str('ta.id')})), array()))")
+def _str(x: str) -> str:
+    """SQL: the text of a VARIANT leaf already known to be a string or null."""
+    return f"variant_get({x}, '$', 'string')"
+
 
+def _plain(x: str) -> str:
+    """SQL: the text of a leaf that was parsed as a string."""
+    return x
 
-def _typed_candidate(c: str) -> str:
-    return (f"named_struct('transferId', coalesce({_str(c + '.transferId')}, '{UNDEFINED}'), 'rules', "
-            f"coalesce(transform({c}.rules, tr -> {_typed_rule('tr')}), array()))")
 
+def _typed_rule(r: str, text: Callable[[str], str]) -> str:
+    actions = f"{r}.actions" if text is _plain else f"transform({r}.actions, ta -> named_struct('id', {text('ta.id')}))"
+    return f"named_struct('id', coalesce({text(r + '.id')}, '{UNDEFINED}'), 'actions', coalesce({actions}, array()))"
 
-def _str(x: str) -> str:
-    """SQL: the text of a leaf already known to be a string or null."""
-    return f"variant_get({x}, '$', 'string')"
+
+def _typed_candidate(c: str, text: Callable[[str], str]) -> str:
+    return (f"named_struct('transferId', coalesce({text(c + '.transferId')}, '{UNDEFINED}'), 'rules', "
+            f"coalesce(transform({c}.rules, tr -> {_typed_rule('tr', text)}), array()))")
+
+
+def _needs_checks(json: str) -> str:
+    """SQL: by its text, a record may hold a leaf that is no string, or a null in a list.
+
+    That is so if a leaf's name stands before anything but a string or null, if a null follows a bracket or comma, or if
+    there is a backslash, since names may be written with escapes. Each pattern starts with fixed text, which is found quickly.
+    """
+    leaves = [rf"""{json} RLIKE r'"{name}"\s*+:\s*+(?!null)[^"]'""" for name in ("id", "transferId", "actionResultStatus")]
+    return " OR ".join([rf"contains({json}, r'\')", *leaves, rf"(contains({json}, 'null') AND {json} RLIKE r'[\[,]\s*+null')"])
 
 
-def _decoded(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> Column:
+def _decoded(shape: str, reason_sql: Callable[[Callable], str], fields_sql: Callable[[Callable], str]) -> Column:
     """One struct per record: ``reason`` (null when valid) and the typed fields.
 
+    Most records show by their text that every leaf is a string or null. They are parsed with string leaves, which
+    is several times faster than looking at the type of each.
+    """
+    checked = _decoded_sql(shape, reason_sql(_str), fields_sql(_str), _str)
+    plain = _decoded_sql(shape.replace("variant", "string"), reason_sql(_plain), fields_sql(_plain), _plain)
+    return F.expr(f"CASE WHEN NOT ({_needs_checks('cast(value AS string)')}) THEN {plain} ELSE {checked} END")
+
+
+def _decoded_sql(shape: str, reason_sql: str, fields_sql: str, text: Callable[[str], str]) -> str:
+    """SQL: a record parsed, judged and typed.
+
     The parse is bound once to the lambda variable ``p``; the optimizer cannot copy it
     into several predicates, so each record is parsed exactly once.
 
@@ -84,44 +112,57 @@ def _decoded(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> Co
     """
     options = ", ".join(f"'{k}', '{v}'" for k, v in _PARSE_OPTIONS.items())
     mark = """'{"rule":{"id":"', xxhash64(value), '"}}'"""
-    marked = " AND ".join(f"{_str(f'w.v[{i}].rule.id')} = cast(xxhash64(value) AS string)" for i in (0, 2))
-    return F.expr(f"""
+    marked = " AND ".join(f"{text(f'w.v[{i}].rule.id')} = cast(xxhash64(value) AS string)" for i in (0, 2))
+    return f"""
         transform(transform(array(from_json(concat('{{"v":[', {mark}, ',', cast(value AS string), ',', {mark}, ']}}'),
                                             'struct<v:array<{shape}>,_corrupt:string>', map({options}))),
                             w -> CASE WHEN w._corrupt IS NULL AND size(w.v) = 3 AND {marked} THEN w.v[1] END),
           p -> transform(array({reason_sql}), reason ->
-            named_struct('reason', reason, 'd', CASE WHEN reason IS NULL THEN {fields_sql} END))[0])[0]""")
+            named_struct('reason', reason, 'd', CASE WHEN reason IS NULL THEN {fields_sql} END))[0])[0]"""
+
 
+def _mistyped(text: Callable[[str], str], *tests: str) -> str:
+    """SQL: the record isn't UTF-8 or wasn't parsed, or (where leaves may have any type) one of ``tests`` holds."""
+    return " OR ".join(["NOT is_valid_utf8(cast(value AS string))", "p IS NULL", *(() if text is _plain else tests)])
 
-def _verdict_reason_sql() -> str:
+
+def _null_element(text: Callable[[str], str]) -> str:
+    if text is _plain:
+        return "false"
+    return f"{_rule_null_element('p.rule', 'ra')} OR {_candidate_null_element('p.candidate')}"
+
+
+def _verdict_reason(text: Callable[[str], str]) -> str:
     return f"""CASE
         WHEN value IS NULL THEN 'null_value'
-        WHEN NOT is_valid_utf8(cast(value AS string)) OR p IS NULL
-             OR {_rule_bad('p.rule', 'ra')} OR {_candidate_bad('p.candidate')} THEN 'malformed'
+        WHEN {_mistyped(text, _rule_bad('p.rule', 'ra'), _candidate_bad('p.candidate'))} THEN 'malformed'
         WHEN p.rule IS NULL OR p.candidate IS NULL OR p.matched IS NULL THEN 'missing_field'
-        WHEN {_rule_null_element('p.rule', 'ra')} OR {_candidate_null_element('p.candidate')} THEN 'null_element'
+        WHEN {_null_element(text)} THEN 'null_element'
         END"""
 
 
-def _action_reason_sql() -> str:
+def _action_reason(text: Callable[[str], str]) -> str:
     statuses = ", ".join(f"'{s}'" for s in ACTION_STATUSES)
+    tests = (_bad("p.action.id"), _bad("p.actionResultStatus"), _rule_bad("p.rule", "ra"), _candidate_bad("p.candidate"))
     return f"""CASE
         WHEN value IS NULL THEN 'null_value'
-        WHEN NOT is_valid_utf8(cast(value AS string)) OR p IS NULL
-             OR {_bad('p.action.id')} OR {_bad('p.actionResultStatus')}
-             OR {_rule_bad('p.rule', 'ra')} OR {_candidate_bad('p.candidate')} THEN 'malformed'
+        WHEN {_mistyped(text, *tests)} THEN 'malformed'
         WHEN p.action IS NULL OR p.rule IS NULL OR p.candidate IS NULL
-             OR p.actionResultStatus IS NULL OR is_variant_null(p.actionResultStatus) THEN 'missing_field'
-        WHEN {_rule_null_element('p.rule', 'ra')} OR {_candidate_null_element('p.candidate')} THEN 'null_element'
-        WHEN {_str('p.actionResultStatus')} NOT IN ({statuses}) THEN 'unknown_status'
+             OR {text('p.actionResultStatus')} IS NULL THEN 'missing_field'
+        WHEN {_null_element(text)} THEN 'null_element'
+        WHEN {text('p.actionResultStatus')} NOT IN ({statuses}) THEN 'unknown_status'
         END"""
 
 
-_VERDICT_FIELDS = (f"named_struct('candidate', {_typed_candidate('p.candidate')}, "
-                   f"'rule', {_typed_rule('p.rule')}, 'matched', p.matched)")
-_ACTION_FIELDS = (f"named_struct('candidate', {_typed_candidate('p.candidate')}, "
-                  f"'rule', {_typed_rule('p.rule')}, 'action_id', {_str('p.action.id')}, "
-                  f"'status', {_str('p.actionResultStatus')})")
+def _verdict_fields(text: Callable[[str], str]) -> str:
+    return (f"named_struct('candidate', {_typed_candidate('p.candidate', text)}, "
+            f"'rule', {_typed_rule('p.rule', text)}, 'matched', p.matched)")
+
+
+def _action_fields(text: Callable[[str], str]) -> str:
+    return (f"named_struct('candidate', {_typed_candidate('p.candidate', text)}, "
+            f"'rule', {_typed_rule('p.rule', text)}, 'action_id', {text('p.action.id')}, "
+            f"'status', {text('p.actionResultStatus')})")
 
 
 def _envelope() -> list[Column]:
@@ -129,11 +170,11 @@ def _envelope() -> list[Column]:
             F.col("topic")]
 
 
-def _split(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> tuple[DataFrame, DataFrame]:
+def _split(raw: DataFrame, decoded_record: Column) -> tuple[DataFrame, DataFrame]:
     # Rows are routed with explode over a 0-or-1 element array instead of a filter: a
     # filter would be pushed below the parse and repeat it inside the predicate.
     decoded = raw.select("key", "value", "topic", "partition", "offset", "timestamp",
-                         _decoded(raw, shape, reason_sql, fields_sql).alias("o"))
+                         decoded_record.alias("o"))
     # Keep only what the outputs need: the raw value of rejected records, the key as text.
     checked = decoded.select(F.when(F.col("o.reason").isNotNull(), F.col("value")).alias("value"),
                              F.col("key").cast("string").alias("record_key"),
@@ -152,7 +193,7 @@ def _split(raw: DataFrame, shape: str, reason_sql: str, fields_sql: str) -> tupl
 
 def split_verdicts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a verdict log into (decoded verdicts, rejects)."""
-    valid, rejects = _split(raw, VERDICT_PARSE, _verdict_reason_sql(), _VERDICT_FIELDS)
+    valid, rejects = _split(raw, _decoded(VERDICT_PARSE, _verdict_reason, _verdict_fields))
     valid = valid.select("partition", "offset", "ts", "record_key",
                          F.col("o.d.candidate.transferId").alias("transfer_id"),
                          F.col("o.d.rule").alias("rule"), F.col("o.d.candidate").alias("candidate"),
@@ -162,7 +203,7 @@ def split_verdicts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def split_action_results(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split an action-result log into (decoded action results, rejects)."""
-    valid, rejects = _split(raw, ACTION_PARSE, _action_reason_sql(), _ACTION_FIELDS)
+    valid, rejects = _split(raw, _decoded(ACTION_PARSE, _action_reason, _action_fields))
     valid = valid.select("partition", "offset", "ts", "record_key",
                          F.col("o.d.candidate.transferId").alias("transfer_id"),
                          F.col("o.d.action_id").alias("action_id"), F.col("o.d.rule").alias("rule"),

@@ -37,6 +37,14 @@ VERDICTS = [
     (b"null", "malformed"),
     (b"", "malformed"),
     *((b'{"rule":{},"candidate":{},"matched":true}' + after, "malformed") for after in TRAILING),
+    (b'{"rule":{"\\u0069d":7},"candidate":{},"matched":true}', "malformed"),
+    (b'{"rule":{"id" :\n 7},"candidate":{},"matched":true}', "malformed"),
+    (b'{"rule":{},"candidate":{"transferId":\t[]},"matched":true}', "malformed"),
+    (b'{"rule":{},"candidate":{"rules":[{"actions":[{"id":false}]}]},"matched":true}', "malformed"),
+    (b'{"rule":{},"candidate":{"rules":[{"id":"r1"} ,\r\n null]},"matched":true}', "null_element"),
+    (b'{"rule":{},"candidate":{"rules":[{"actions":[\n null]}]},"matched":true}', "null_element"),
+    (b'{"rule":{"id":"a, null"},"candidate":{"transferId":"say \\"id\\": 5"},"matched":true,"extra":{"id":5}}', None),
+    (b'{"rule":{"id":null,"actions":null},"candidate":{"transferId": null},"matched":true}', None),
 ]
 
 ACTIONS = [
@@ -48,6 +56,8 @@ ACTIONS = [
     (b'{"action":{"id":"a1"},"rule":{"id":"r1"},"candidate":{},"actionResultStatus":3}', "malformed"),
     (b'{"action":null,"rule":{"id":"r1"},"candidate":{},"actionResultStatus":"REJECT"}', "missing_field"),
     *((b'{"action":{},"rule":{},"candidate":{},"actionResultStatus":"RETRY"}' + after, "malformed") for after in TRAILING),
+    (b'{"action":{"id":{}},"rule":{},"candidate":{},"actionResultStatus":"RETRY"}', "malformed"),
+    (b'{"action":{},"rule":{},"candidate":{},"actionResultStatus": null}', "missing_field"),
 ]
 
 
@@ -80,5 +90,6 @@ def test_defaults_are_filled(spark):
 def test_plan_parses_each_record_once(spark):
     valid, _ = split_verdicts(_log(spark, VERDICTS, "v"))
     plan = valid._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    # Two ways to parse, as the branches of one CASE: a record takes one of them.
+    assert [branch.count("from_json") for branch in plan.split(" ELSE transform(")] == [1, 1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
