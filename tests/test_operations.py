@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from quorum.operators.median import grouped_median
 from quorum.plans import operations
 from quorum.plans.inputs import load_logs, table_path
+from quorum.schemas import LOG_SCHEMA
+from quorum.sources.fields import payload_fields
 from tests import oracle, replay
 from tests.conftest import data_dir
 from tests.helpers import raw_records, rows_of
@@ -81,6 +83,47 @@ def test_redelivery_impact_equals_two_replays(scale):
     assert set(got) == want
 
 
+def test_rule_retirement_equals_a_replay_without_each_rule(scale):
+    folder, logs = scale
+    verdicts, actions = _replayed(folder)
+
+    def completions(rows):
+        first = {}
+        for c in sorted(replay.complete_actions(replay.complete_rules(rows), actions), key=lambda c: (c[2], c[1])):
+            first.setdefault(c[0], c[3])
+        return first
+
+    as_is, concerned = completions(verdicts), {}
+    for v in verdicts:
+        for rule in [v["rule"], *v["candidate"]["rules"]]:
+            concerned.setdefault(rule["id"], set()).add(v["transfer_id"])
+    want = []
+    for rule, transfers in concerned.items():
+        left = completions([v | {"candidate": v["candidate"] | {"rules": [r for r in v["candidate"]["rules"] if r["id"] != rule]}}
+                            for v in verdicts if v["transfer_id"] in transfers and v["rule"]["id"] != rule])
+        before = transfers & as_is.keys()
+        want.append((rule, len(transfers), len(before), len(left), len(left.keys() - before), len(before - left.keys()),
+                     sum(left[t] < as_is[t] for t in before & left.keys())))
+    assert any(w[4] for w in want) and any(w[6] for w in want)
+    assert sorted(rows_of(operations.rule_retirement_impact(logs))) == sorted(want)
+
+
+def test_fields_of_payloads(spark):
+    # Made-up payloads, some of them deliberately broken.
+    payloads = [b'{"rule":{"id":"r1","actions":[{"id":"a"},{"id":null},{"id":"b"}]},"matched":true}',
+                b' {"rule" : {"id":7, "id":"r2"}, "Matched":1e999, "":{"x":[[]]}}', b'{"n":' + b"9" * 5000 + b'}',
+                b'{"\\ud800":false}', b'[{"a":1}]', b'{"a":NaN}', b'{"a":1} {}', b"\xff", b"", None]
+    rows = [(None, value, "v", 0, i, datetime(2026, 3, 2, 0, 0, i), 0) for i, value in enumerate(payloads)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = {r[1:3]: (*r[3:5], r[5].second, r[6].second) for r in rows_of(payload_fields(log, log.limit(0)))}
+    assert got == {
+        ("rule", "object"): (True, 2, 0, 1), ("rule.id", "string"): (True, 2, 0, 1), ("rule.actions", "array"): (True, 1, 0, 0),
+        ("rule.actions[]", "object"): (True, 1, 0, 0), ("rule.actions[].id", "string"): (True, 1, 0, 0),
+        ("rule.actions[].id", "null"): (True, 1, 0, 0), ("matched", "boolean"): (True, 1, 0, 0), ("Matched", "number"): (False, 1, 1, 1),
+        ("", "object"): (False, 1, 1, 1), (".x", "array"): (False, 1, 1, 1), (".x[]", "array"): (False, 1, 1, 1),
+        ("n", "number"): (False, 1, 2, 2), ("?", "boolean"): (False, 1, 3, 3)}
+
+
 def test_median_of_a_hot_group(spark):
     rows = spark.range(1001).select(F.lit(None).cast("string").alias("k"), (F.col("id") * 7.5).alias("v")).unionByName(
         spark.createDataFrame([("a", 1.0), ("a", 4.0), ("a", 4.0), ("a", 100.0), ("b", -3.0), ("b", None)], "k string, v double"))
