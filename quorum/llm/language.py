@@ -102,7 +102,11 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", o
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang"),
                            F.xxhash64(f"`{order_col}`").alias("draw")).where("text IS NOT NULL AND lang IS NOT NULL")
     languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
-    drawn = (rows.select("lang", "draw")
+    # Hashes are spread evenly, so a language's count tells below which hash about twice the rows needed lie; only these are ranked.
+    share = 2.0 * TEXTS_PER_LANGUAGE / F.col("n")
+    bounds = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least")).select(
+        "lang", F.when(share < 1, F.greatest("least", ((share - 0.5) * 2.0 ** 64).cast("long"))).otherwise(2 ** 63 - 1).alias("bound"))
+    drawn = (rows.select("lang", "draw").join(F.broadcast(bounds), "lang").where("draw <= bound")
              .withColumn("place", F.expr("row_number() OVER (PARTITION BY lang ORDER BY draw)"))
              .where(F.col("place") <= TEXTS_PER_LANGUAGE).groupBy("lang").agg(F.max("draw").alias("most")))
 
