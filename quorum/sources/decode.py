@@ -11,9 +11,9 @@ row with the first reason that applies (in this order):
 * ``unknown_status`` - an action status other than the four known ones, exactly spelled.
 
 Parsing stays in the JVM: ``from_json`` with a corrupt-record column catches syntax
-errors and wrong container or boolean types, and string leaves are parsed as VARIANT so
-a number or object where a string belongs is caught too (``from_json`` would otherwise
-turn it into text). An explicit JSON null is treated like an absent field, unknown fields
+errors and wrong container or boolean types. Unless a record's text shows that every leaf
+is a string or null, leaves are parsed as VARIANT, so a number or object where a string
+belongs is caught too (``from_json`` would otherwise turn it into text). An explicit JSON null is treated like an absent field, unknown fields
 are ignored and defaults are filled: ids ``"undefined"``, lists empty, action id null.
 """
 
