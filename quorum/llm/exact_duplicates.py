@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.hashing import mix
+from quorum.llm.selection import texts_of, without
 from quorum.session import write_and_reread
 
 DIGESTS_PER_SHARD = 50_000
-#: So many ids of filter positives, 8 bytes each, may go to every task to pick out their texts before a shuffle.
-IDS_SENT = 1_000_000
 
 
 class BinaryFuseFilter:
@@ -136,11 +135,6 @@ def screened(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
             .cogroup(snapshot.filters.groupBy("shard")).applyInArrow(screen, "digest binary"))
 
 
-def texts_of(texts: DataFrame, ids: DataFrame, positives: int) -> DataFrame:
-    """The rows of ``texts`` (id, text) that a join with the positives' ``ids`` needs; all, if there are too many to send."""
-    return texts.join(F.broadcast(ids.distinct()), "id", "left_semi") if positives <= IDS_SENT else texts
-
-
 def match_snapshot(batch: DataFrame, groups: DataFrame, snapshot: Snapshot) -> DataFrame:
     """``digest``, ``old_id`` and ``old_copies`` of the batch's texts that the snapshot holds byte for byte."""
     old = snapshot.rows.select("digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies"))
@@ -187,4 +181,4 @@ def document_copies(spark, tables_dir: str) -> DataFrame:
 
 def drop_copies(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without exact copies: of equal texts the one with the smallest id stays."""
-    return docs.join(exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, exact_duplicates(docs).where("NOT kept"))

@@ -12,7 +12,8 @@ missed, and no pair list over a whole group is built:
    third set. Sets that fail this are tried with a few others of their key. What then is still in different
    components is compared within each key, and only where bit counts of hashed bitmaps and the two sizes
    leave room for enough overlap.
-4. Every pair left is decided by intersecting the sorted shingle arrays.
+4. Every pair left is decided by intersecting the sorted shingle arrays. Only the texts of these pairs are
+   shuffled; sizes and bitmaps decide about the others.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -28,12 +29,15 @@ from pyspark.sql import functions as F
 
 from quorum.llm.components import connected_components
 from quorum.llm.hashing import mix, shingle_sets, text_slices
+from quorum.llm.selection import texts_of, without
 from quorum.session import write_and_reread
 
 BITS = [f"b{k}" for k in range(16)]
 BAND_RATIO = 1.3
 KEYS_PER_BUCKET = 250_000
 FLUSH_KEYS = 1_000_000
+#: The bits of a key that are sent. Keys that agree in these by chance only add pairs to look at.
+KEY_BITS = np.uint64(2**64 - 2**16)
 #: Sets of a key that a set is tried with before it is compared with all of them.
 PIVOTS = 12
 #: The smallest keys of a set that travel with it, so that two sets can tell where they meet first.
@@ -119,6 +123,15 @@ def _runs(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys, nodes, first, shared
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, first bytes first: most of these are zero, so a compressed shuffle leaves them out."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_steps(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _packed(keys: np.ndarray, nodes: np.ndarray, buckets: int, known: bool) -> Iterator[pa.RecordBatch]:
     """Rows that each hold all pairs of one bucket. Known pairs may go anywhere, so they are spread."""
     if not len(keys):
@@ -131,7 +144,7 @@ def _packed(keys: np.ndarray, nodes: np.ndarray, buckets: int, known: bool) -> I
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(to)) + 1, [len(to)]])
     spans = list(zip(cuts.tolist(), cuts[1:].tolist(), strict=False))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(to[cuts[:-1]]), pa.array([known] * len(spans)), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+        [pa.array(to[cuts[:-1]]), pa.array([known] * len(spans)), pa.array([_steps(keys[a:b]) for a, b in spans], pa.binary()),
          pa.array([nodes[a:b].tobytes() for a, b in spans], pa.binary())], ["bucket", "known", "keys", "nodes"])
 
 
@@ -152,7 +165,7 @@ def _shared_keys(docs: DataFrame, width: int, similarity: int, buckets: int) ->
             for part in text_slices(batch, "text"):
                 values, offsets = shingle_sets(part.column("text"), width)
                 key, of = tiles.keys(values, offsets)
-                keys.append(key)
+                keys.append(key & KEY_BITS)
                 nodes.append(set_digests(values, offsets)[0][of])
                 held += len(key)
                 if held >= FLUSH_KEYS:
@@ -165,7 +178,7 @@ def _shared_keys(docs: DataFrame, width: int, similarity: int, buckets: int) ->
         out_keys, out_nodes = [], []
         for known in (True, False):
             rows = table.filter(pa.compute.equal(table.column("known"), known))
-            keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), dtype=np.uint64)
+            keys = np.concatenate([np.zeros(0, dtype=np.uint64), *map(_from_steps, rows.column("keys").to_pylist())])
             nodes = np.frombuffer(b"".join(rows.column("nodes").to_pylist()), dtype=np.int64)
             if not known:
                 keys, nodes, _, shared = _runs(keys, nodes)
@@ -188,27 +201,34 @@ def _room_for_overlap(similarity: int) -> Column:
         AND {100 + similarity} * (least(a.size, b.size - b.ones + a.ones) - ({only_a})) >= {similarity} * (a.size + b.size)""")
 
 
-def _linked(pairs: DataFrame, held: DataFrame, width: int, similarity: int) -> DataFrame:
+def _linked(pairs: DataFrame, held: DataFrame, docs: DataFrame, width: int, similarity: int) -> DataFrame:
     """The pairs (``low``, ``high``) of nodes whose sets link, with the ids of the two texts."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "a_text"):
-                lows, at = np.unique(part.column("low").to_numpy(), return_index=True)
-                right = np.searchsorted(lows, part.column("low").to_numpy())
+                low, high = (part.column(c).to_numpy() for c in ("low", "high"))
+                texts = part.column("b_text").dictionary_encode()
+                right = texts.indices.to_numpy()
                 a, a_at = shingle_sets(part.column("a_text"), width)
-                b, b_at = shingle_sets(part.column("b_text").take(pa.array(at)), width)
+                b, b_at = shingle_sets(texts.dictionary, width)
+                # Texts are found by id. Where an id is repeated, only the text of the pair's own set counts.
+                own = (set_digests(a, a_at)[0] == high) & (set_digests(b, b_at)[0][right] == low)
                 keep = []
                 for i, j in enumerate(right.tolist()):
                     x, y = a[a_at[i]:a_at[i + 1]], b[b_at[j]:b_at[j + 1]]
                     common = len(np.intersect1d(x, y, assume_unique=True))
                     keep.append(100 * common >= similarity * (len(x) + len(y) - common))
-                yield part.select(["low", "high", "a_id", "b_id"]).filter(pa.array(keep, pa.bool_()))
+                yield part.select(["low", "high", "a_id", "b_id"]).filter(pa.array(own & np.array(keep, dtype=bool)))
 
     id_type = held.schema["id"].dataType.simpleString()
-    return (pairs.join(held.alias("a"), F.col("a.node") == F.col("high"))
-            .join(held.alias("b"), F.col("b.node") == F.col("low")).where(_room_for_overlap(similarity))
-            .select("low", "high", F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id"),
-                    F.col("a.text").alias("a_text"), F.col("b.text").alias("b_text"))
+    close = write_and_reread(
+        pairs.join(held.alias("a"), F.col("a.node") == F.col("high")).join(held.alias("b"), F.col("b.node") == F.col("low"))
+        .where(_room_for_overlap(similarity)).select("low", "high", F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id")), "close-pairs")
+    ids = close.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct()
+    texts = texts_of(docs, ids, ids.count())
+    return (close.join(texts.select(F.col("id").alias("a_id"), F.col("text").alias("a_text")), "a_id")
+            .join(texts.select(F.col("id").alias("b_id"), F.col("text").alias("b_text")), "b_id")
+            .select("low", "high", "a_id", "b_id", "a_text", "b_text")
             .mapInArrow(compare, f"low long, high long, a_id {id_type}, b_id {id_type}"))
 
 
@@ -232,7 +252,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     shingles of ``width`` words) and ``component_id``, the smallest id reachable over links, its own
     included. A text with fewer words has its whole word sequence as its only shingle. Null, empty
     and blank texts have no shingles and stay alone. Ids name rows: of rows with equal ids and
-    texts each is returned. Other columns are ignored, whatever their names.
+    texts each is returned. Other columns are ignored, whatever their names. ``docs`` is read several times.
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -241,36 +261,27 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 values, offsets = shingle_sets(part.column("text"), width)
-                digests = set_digests(values, offsets)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(offsets)), *map(pa.array, digests)],
-                                                 ["id", "size", "node", "check"])
-
-    def describe_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                values, offsets = shingle_sets(part.column("text"), width)
-                bits = bitmaps(values, offsets)
+                digests, bits = set_digests(values, offsets), bitmaps(values, offsets)
                 ones = np.bitwise_count(bits.view(np.uint64)).sum(axis=1, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_digests(values, offsets)[0]), part.column("id"), pa.array(np.diff(offsets)),
-                     part.column("text"), pa.array(ones), *(pa.array(bits[:, k].copy()) for k in range(len(BITS)))],
-                    ["node", "id", "size", "text", "ones", *BITS])
+                    [part.column("id"), pa.array(np.diff(offsets)), *map(pa.array, digests), pa.array(ones),
+                     *(pa.array(bits[:, k].copy()) for k in range(len(BITS)))], ["id", "size", "node", "check", "ones", *BITS])
 
-    sets = write_and_reread(docs.mapInArrow(describe, f"id {id_type}, size long, node long, check long"), "shingle-sets")
+    sets = write_and_reread(docs.mapInArrow(
+        describe, f"id {id_type}, size long, node long, check long, ones long, {', '.join(f'{b} long' for b in BITS)}"), "shingle-sets")
     total = sets.agg(F.sum("size")).first()[0] or 0
     shared = write_and_reread(_shared_keys(docs, width, similarity, 1 + total // (3 * KEYS_PER_BUCKET)), "shared-keys")
 
     classes = sets.where("size > 0").groupBy("node", "check").agg(F.min("id").alias("first_id"))
     wanted = classes.join(shared.select("node").distinct(), "node").select(F.col("first_id").alias("id")).distinct()
-    held = write_and_reread(docs.join(wanted, "id").mapInArrow(
-        describe_held, f"node long, id {id_type}, size long, text string, ones long, {', '.join(f'{b} long' for b in BITS)}"), "held-texts")
+    held = write_and_reread(sets.join(wanted, "id").select("node", "id", "size", "ones", *BITS), "held-sets")
 
     hubs = shared.groupBy("key").agg(F.min("node").alias("low"), F.count("*").alias("members"))
     to_hub = shared.join(hubs, "key").where("node > low").select("key", "low", F.col("node").alias("high"), "members")
     pairs = write_and_reread(to_hub.select("low", "high").distinct(), "hub-pairs")
-    first = write_and_reread(_linked(pairs.groupBy("high").agg(F.min("low").alias("low")), held, width, similarity), "links")
+    first = write_and_reread(_linked(pairs.groupBy("high").agg(F.min("low").alias("low")), held, docs, width, similarity), "links")
     roots = first.select(F.col("high").alias("node"), F.col("low").alias("root"))
-    links = write_and_reread(first.unionByName(_linked(_apart(pairs, roots), held, width, similarity)), "links")
+    links = write_and_reread(first.unionByName(_linked(_apart(pairs, roots), held, docs, width, similarity)), "links")
 
     # Sets that do not link with the smallest set of a key may still link with its other sets. Each is first
     # tried with a few sets, drawn by hash, of its largest key; most sets of a large group find a partner there.
@@ -281,7 +292,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     tries = (largest_key.join(drawn, "key").select("node", F.explode("pivots").alias("pivot"))
              .where("node != pivot").select(F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high")).distinct())
     tries = write_and_reread(_apart(tries, roots).select("low", "high").distinct(), "tries")
-    links = write_and_reread(links.unionByName(_linked(tries, held, width, similarity)), "links")
+    links = write_and_reread(links.unionByName(_linked(tries, held, docs, width, similarity)), "links")
 
     # Only sets of different components are still of interest. Most sets of a key are in one component by now,
     # so each set outside it is compared with the others of the key.
@@ -299,7 +310,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                   & (~F.col("b.outside") | (F.col("a.node") < F.col("b.node"))) & _room_for_overlap(similarity) & meet_first)
             .select(F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high")).distinct())
     rest = write_and_reread(rest.join(pairs.unionByName(tries), ["low", "high"], "left_anti"), "other-pairs")
-    links = links.unionByName(_linked(rest, held, width, similarity))
+    links = links.unionByName(_linked(rest, held, docs, width, similarity))
 
     components = connected_components(links.select("a_id", "b_id"))
     found = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select("node", "check", F.coalesce("component", "first_id").alias("component_id"))
@@ -315,6 +326,4 @@ def linked_documents(spark, tables_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays."""
-    found = near_duplicate_components(docs)
-    dropped = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicate_components(docs).where("doc_id != component_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.hashing import LETTERS, mix, span_hashes, text_bytes, text_slices, word_spans
+from quorum.llm.selection import without
 from quorum.session import write_and_reread
 
 FEATURE_BITS = 18
@@ -242,4 +243,4 @@ def toxic_documents(spark, tables_dir: str) -> DataFrame:
 def drop_toxic(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that are not toxic."""
     found = toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.join(found.where("toxic").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, found.where("toxic"))

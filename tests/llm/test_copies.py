@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from quorum.llm.components import connected_components
-from quorum.llm.exact_duplicates import BinaryFuseFilter, exact_duplicates
-from quorum.llm.near_duplicates import near_duplicate_components
+from quorum.llm.exact_duplicates import BinaryFuseFilter, drop_copies, exact_duplicates
+from quorum.llm.near_duplicates import keep_one_of_each_group, near_duplicate_components
 
 SCHEMA = "doc_id long, text string, node long, digest string"
 
@@ -69,6 +69,20 @@ def test_sets_of_very_different_sizes_link(spark, similarity, sizes):
     assert {tuple(r) for r in found.collect()} == {(i, size, 0) for i, size in enumerate(sizes)}
 
 
+@pytest.mark.parametrize("drop", [drop_copies, keep_one_of_each_group])
+def test_dropping_copies_shuffles_no_text(spark, drop):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        left = drop(spark, _frame(spark, [(1, "a b c"), (2, "a b c"), (3, None), (4, None), (None, "d")]), "")
+        assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+        kept = {r.doc_id for r in left.collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert kept == ({1, 3, None} if drop is drop_copies else {1, 3, 4, None})
+
+
 def test_components_of_long_paths_and_odd_links(spark):
     links = [(k, k + 1) for k in range(60)] + [(5, 5), (100, 90), (90, 100), (None, 3)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
