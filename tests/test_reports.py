@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -175,6 +175,19 @@ def test_action_coverage_rates(case):
     assert Counter(got) == Counter(want)
 
 
+def test_state_reads_gather_only_ids(spark):
+    schema = ("transfer_id string, partition int, offset bigint, ts timestamp, action_id string, status string, matched boolean, "
+              "rule struct<id:string,actions:array<struct<id:string>>>, candidate struct<rules:array<struct<id:string>>>")
+    at = datetime(2026, 1, 1)
+    # Made-up records, out of order and with a null id.
+    rows = spark.createDataFrame([("t", p, o, at, a, "DONE", True, (r, [("x",)]), ([("r1",)],))
+                                  for p, o, a, r in [(1, 7, "b", "r2"), (0, 9, None, "r1"), (0, 7, "a", "r1")]], schema)
+    for store, ids in ((collect_rule_results, ["r1", "r2", "r1"]), (A.collect_action_results, ["a", "b", None])):
+        found = store(rows, ids_only=True)
+        assert [tuple(r) for r in found.collect()] == [("t", 3, ids, 0, 9, at)]
+        assert "struct<" not in found.schema["ids"].dataType.simpleString()
+
+
 def test_scan_and_lookup_state(case, spark):
     from quorum.plans import state
     same(state.scan_state(case["logs"]), replay.scan_state(case["verdicts"], case["actions"]))
