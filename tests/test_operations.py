@@ -128,3 +128,15 @@ def test_median_of_a_hot_group(spark):
     rows = spark.range(1001).select(F.lit(None).cast("string").alias("k"), (F.col("id") * 7.5).alias("v")).unionByName(
         spark.createDataFrame([("a", 1.0), ("a", 4.0), ("a", 4.0), ("a", 100.0), ("b", -3.0), ("b", None)], "k string, v double"))
     assert sorted(rows_of(grouped_median(rows, ["k"], "v", "m")), key=str) == [("a", 4.0), ("b", -3.0), (None, 3750.0)]
+
+
+def test_retiring_rules_does_not_copy_a_long_history_for_each(spark):
+    many, rules = 4000, 200
+    versions = spark.range(many).selectExpr(
+        "'t' AS transfer_id", "id + 1 AS verdict_count", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS ts", "true AS matched",
+        f"concat('r', id % {rules}) AS rule_id", "array('a') AS action_ids", "array('r0', 'r1', 'r2') AS declared_rule_ids", "3L AS declared_count")
+    concerned = versions.groupBy("transfer_id", "rule_id").agg(F.count("*").alias("about"))
+    copies = operations.histories_without_rules(versions, concerned)
+    assert copies.select("retired").distinct().count() == rules + 1
+    assert copies.count() <= many + 3 * (rules + 1)
+    assert {r["declared_count"] for r in copies.where("retired = 'r1'").collect()} == {2}
