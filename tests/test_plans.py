@@ -47,3 +47,15 @@ def test_as_of_filter_reaches_the_scan(spark):
     df = transfers.transfer_status_as_of(load_logs(spark, data_dir("sf0.001"), until=transfers.DEFAULT_AS_OF))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(timestamp), LessThanOrEqual(timestamp" in plan
+
+
+def exchanged(df, capsys):
+    """What the plan of a frame tells of its shuffles, with the columns that they move."""
+    df.explain("formatted")
+    nodes = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node.split("\n")[0]]
+    assert nodes
+    return "\n".join(nodes)
+
+
+def test_candidate_versions_compares_digests(logs, capsys):
+    assert "candidate" not in exchanged(reports.candidate_versions(logs), capsys)
