@@ -146,6 +146,16 @@ def dedupe_redeliveries(logs: Logs) -> DataFrame:
                                 F.col("_first.timestampType").alias("timestampType"))
 
 
+def first_deliveries(logs: Logs) -> DataFrame:
+    """Topic, partition and offset of the records that :func:`dedupe_redeliveries` keeps.
+
+    Records are told apart by a digest, so their values aren't moved.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct("key", "value", F.unix_micros("timestamp").alias("us"))), 256))
+    return (_raw_records(logs).groupBy("topic", digest.alias("digest")).agg(F.min(F.struct("offset", "partition")).alias("_first"))
+            .select("topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset")))
+
+
 def dedupe_redeliveries_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated logs, written per topic and read back."""
     path = f"{fresh_work_dir(spark, 'dedupe')}/logs"

@@ -59,3 +59,10 @@ def exchanged(df, capsys):
 
 def test_candidate_versions_compares_digests(logs, capsys):
     assert "candidate" not in exchanged(reports.candidate_versions(logs), capsys)
+
+
+def test_first_deliveries_moves_no_values(logs, capsys):
+    firsts = reports.first_deliveries(logs)
+    assert "value#" not in exchanged(firsts, capsys)
+    want = reports.dedupe_redeliveries(logs).select(*firsts.columns)
+    assert firsts.exceptAll(want).count() == 0 and want.exceptAll(firsts).count() == 0
